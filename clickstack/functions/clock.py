@@ -52,7 +52,7 @@ def utc_datetime_text(seconds: Column) -> Column:
     """UTC 'yyyy-MM-dd HH:mm:ss' text, built from a zone-free TIMESTAMP_NTZ."""
     second_of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
     midnight = utc_date(seconds).cast("timestamp_ntz")
-    local = F.timestampadd("SECOND", second_of_day, midnight)
+    local = midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second_of_day)
     return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
 
 

@@ -109,3 +109,11 @@ def domain_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh folder under the shared checkpoint root and read back."""
     segments, log = _inputs(spark, tables_dir)
     return run_domain_relevance(spark, segments, log, scratch_path(spark, "domain-relevance"))
+
+
+def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-log rows the ranking drops, each with the first reason."""
+    from clickstack.operators import quality
+
+    _, log = _inputs(spark, tables_dir)
+    return quality.click_log_rejects(log)
