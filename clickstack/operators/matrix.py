@@ -97,3 +97,35 @@ def union_aligned(base: DataFrame, new: DataFrame) -> DataFrame:
 def key_collisions(archived: DataFrame) -> DataFrame:
     """``slug, item_id, rows``: raw item ids sharing a slug with another id."""
     return collisions(archived, "item_id", slug, "slug")
+
+
+def daily_snapshots(archived: DataFrame) -> DataFrame:
+    """``snapshot_date, uid, counts`` of replaying the archive day by day.
+
+    The snapshot of day d holds everything archived on days up to d, so it
+    is computed directly: counts per (day, uid, key) are combined first, each
+    then contributes to its own day and every later archived day, and one
+    more aggregation sums them per snapshot. The list of days is the only
+    thing brought to the driver (one entry per calendar day).
+    """
+    dated = archived.where(F.col("p_date").isNotNull())
+    days = sorted(r["p_date"] for r in dated.select("p_date").distinct().collect())
+    if not days:
+        return dated.sparkSession.createDataFrame(
+            [], "snapshot_date string, uid string, counts map<string,bigint>"
+        )
+    rows = dated.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull())
+    daily = rows.groupBy(
+        "p_date", "uid", item_key(F.col("event_type"), F.col("item_id")).alias("key")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    all_days = F.array(*[F.lit(d) for d in days])
+    spread = daily.select(
+        F.explode(F.filter(all_days, lambda d: d >= F.col("p_date"))).alias("snapshot_date"),
+        "uid",
+        "key",
+        "n",
+    )
+    cumulative = spread.groupBy("snapshot_date", "uid", "key").agg(F.sum("n").cast("long").alias("n"))
+    return cumulative.groupBy("snapshot_date", "uid").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "n"))).alias("counts")
+    )

@@ -122,3 +122,46 @@ def features_after_update(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables.load(spark, tables_dir, tables.WEBLOGS), snapshot, f"{work}/features"
     )
     return feature_table_as_maps(written, snapshot.columns)
+
+
+# DuckDB statement of the per-user hour and weekday counts, over a view named weblogs.
+HOUR_WEEKDAY_COUNTS_SQL = (
+    """
+WITH visits AS (
+  SELECT uid, v.timestamp AS ms FROM (SELECT uid, unnest(visits) AS v FROM weblogs)
+),
+parts AS (
+  SELECT uid,
+    CASE WHEN ms IS NULL THEN NULL ELSE ((ms // 1000) // 3600) % 24 END AS hour,
+    CASE WHEN ms IS NULL THEN NULL ELSE strftime(make_timestamp((ms // 1000) * 1000000), '%a') END AS weekday
+  FROM visits WHERE uid IS NOT NULL
+)
+SELECT uid, """
+    + ", ".join(f"count(*) FILTER (WHERE hour = {h})::BIGINT AS web_hour_{h}" for h in range(24))
+    + ", "
+    + ", ".join(
+        f"count(*) FILTER (WHERE weekday = '{d}')::BIGINT AS web_day_{d.lower()}"
+        for d in ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+    )
+    + "\nFROM parts GROUP BY uid\n"
+)
+
+# DuckDB statement of the per-user daypart shares, over a view named weblogs.
+DAYPART_FRACTIONS_SQL = """
+WITH visits AS (
+  SELECT uid, v.timestamp AS ms FROM (SELECT uid, unnest(visits) AS v FROM weblogs)
+),
+parts AS (
+  SELECT uid, CASE WHEN ms IS NULL THEN NULL ELSE ((ms // 1000) // 3600) % 24 END AS hour
+  FROM visits WHERE uid IS NOT NULL
+)
+SELECT uid,
+  (count(*) FILTER (WHERE hour >= 9 AND hour < 18))::DOUBLE / count(*) AS web_fraction_work_hours,
+  (count(*) FILTER (WHERE hour >= 18 AND hour < 24))::DOUBLE / count(*) AS web_fraction_evening_hours
+FROM parts GROUP BY uid
+"""
+
+# DuckDB statement of the flattened visits, over a view named weblogs.
+FLATTEN_VISITS_SQL = """
+SELECT uid, v.timestamp AS timestamp, v.url AS url FROM (SELECT uid, unnest(visits) AS v FROM weblogs)
+"""

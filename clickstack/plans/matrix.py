@@ -143,18 +143,7 @@ def replay_daily(spark: SparkSession, archive_root: str, matrix_root: str) -> li
 
 
 def replay_user_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the archive day by day and return every snapshot's rows."""
-    work = scratch_path(spark, "replay-user-items")
-    write_archive(messages(spark, tables_dir), f"{work}/archive")
-    replay_daily(spark, f"{work}/archive", f"{work}/matrix")
-    dates = [r["snapshot"] for r in snapshot_dates(spark, f"{work}/matrix").collect()]
-    snapshots = [
-        nonzero_counts(spark.read.parquet(snapshot_path(f"{work}/matrix", d))).select(
-            F.lit(d).alias("snapshot_date"), "uid", "counts"
-        )
-        for d in sorted(dates)
-    ]
-    result = snapshots[0]
-    for s in snapshots[1:]:
-        result = result.unionByName(s)
-    return result
+    """Every daily snapshot of a day-by-day replay of the archived events, as
+    ``snapshot_date, uid, counts``; ``replay_daily`` writes the same
+    snapshots one dated folder at a time."""
+    return matrix.daily_snapshots(_archived(spark, tables_dir))

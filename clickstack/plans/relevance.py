@@ -117,3 +117,50 @@ def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, log = _inputs(spark, tables_dir)
     return quality.click_log_rejects(log)
+
+
+# DuckDB statements over views named autousers and click_log. DuckDB's
+# url_decode keeps '+' and malformed escapes, so '+' is replaced first and
+# a '%' without two hex digits is tested for explicitly.
+_CLEAN_VISITS_SQL = r"""
+WITH members AS (
+  SELECT DISTINCT u AS uid FROM (SELECT unnest(autousers) AS u FROM autousers) WHERE u IS NOT NULL
+),
+decoded AS (
+  SELECT uid, ts, url,
+    CASE WHEN regexp_matches(url, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') THEN ''
+         ELSE url_decode(replace(url, '+', ' ')) END AS dec
+  FROM click_log WHERE uid IS NOT NULL AND url IS NOT NULL
+),
+visits AS (
+  SELECT uid, regexp_replace(
+    regexp_extract(dec, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)', 1),
+    '^www\.', '') AS domain
+  FROM decoded
+  WHERE (starts_with(dec, 'http://') OR starts_with(dec, 'https://'))
+    AND regexp_matches(dec, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)')
+),
+counts AS (
+  SELECT v.domain, sum(CASE WHEN m.uid IS NOT NULL THEN 1 ELSE 0 END)::BIGINT AS s, count(*)::BIGINT AS n
+  FROM visits v LEFT JOIN members m USING (uid) GROUP BY v.domain
+),
+total AS (SELECT coalesce(sum(s), 0)::BIGINT AS t FROM counts),
+scores AS (
+  SELECT domain, s, n, CASE WHEN t = 0 THEN NULL ELSE (s::DOUBLE * s) / (n::DOUBLE * t) END AS rel
+  FROM counts, total
+)
+"""
+
+SEGMENT_MEMBERS_SQL = _CLEAN_VISITS_SQL + "SELECT uid, 1::INTEGER AS flag FROM members"
+DOMAIN_SEGMENT_COUNTS_SQL = _CLEAN_VISITS_SQL + "SELECT domain, s, n FROM counts"
+SEGMENT_VISIT_TOTAL_SQL = _CLEAN_VISITS_SQL + "SELECT t FROM total"
+RELEVANCE_SCORES_SQL = _CLEAN_VISITS_SQL + "SELECT domain, s, n, rel FROM scores"
+TOP_RELEVANT_DOMAINS_SQL = _CLEAN_VISITS_SQL + """
+SELECT row_number() OVER (ORDER BY rel DESC NULLS LAST, domain)::INTEGER AS rank, domain, rel
+FROM scores ORDER BY rel DESC NULLS LAST, domain LIMIT 100
+"""
+LOG_DOMAINS_SQL = _CLEAN_VISITS_SQL + "SELECT uid, domain FROM visits"
+CLEAN_CLICK_LOG_SQL = _CLEAN_VISITS_SQL + """
+SELECT uid, ts, dec AS url FROM decoded
+WHERE starts_with(dec, 'http://') OR starts_with(dec, 'https://')
+"""

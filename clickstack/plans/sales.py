@@ -62,3 +62,31 @@ def hourly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "sales-stream")
     run_sales_stream(spark, stream_messages(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
     return stream.latest_windows(spark, f"{base}/out")
+
+
+# DuckDB statement of the batch hourly report, over a view named event_messages.
+HOURLY_SALES_BATCH_SQL = r"""
+WITH parsed AS (
+  SELECT decode(value) AS v FROM event_messages
+),
+fields AS (
+  SELECT json_extract_string(v, '$.event_type') AS event_type,
+         json_extract_string(v, '$.item_price') AS item_price,
+         json_extract_string(v, '$.uid') AS uid,
+         json_extract_string(v, '$.timestamp') AS ts
+  FROM parsed WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+),
+timed AS (
+  SELECT *, (CAST(ts AS BIGINT) // 1000) // 3600 * 3600 AS start_ts
+  FROM fields WHERE regexp_matches(ts, '^-?[0-9]+$')
+)
+SELECT start_ts::BIGINT AS start_ts, (start_ts + 3600)::BIGINT AS end_ts,
+  coalesce(sum(CASE WHEN event_type = 'buy' AND regexp_matches(item_price, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                    THEN CAST(item_price AS DOUBLE) END), 0.0) AS revenue,
+  count(uid)::BIGINT AS visitors,
+  count(*) FILTER (WHERE event_type = 'buy')::BIGINT AS purchases,
+  coalesce(sum(CASE WHEN event_type = 'buy' AND regexp_matches(item_price, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                    THEN CAST(item_price AS DOUBLE) END), 0.0)
+    / nullif(count(*) FILTER (WHERE event_type = 'buy'), 0) AS aov
+FROM timed GROUP BY start_ts
+"""
