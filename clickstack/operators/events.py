@@ -120,6 +120,24 @@ def hourly_unique_visitors(events: DataFrame, relative_error: float = 0.01) -> D
     ).select(F.unix_seconds(F.col("window.start")).alias("start_ts"), "users")
 
 
+def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
+    """Events with ``slice``: consecutive, roughly equal ranges of broker time.
+
+    The range bounds are approximate quantiles of the broker time (at most
+    ``ranges - 1`` numbers reach the driver), so a burst of arrivals is split
+    like any other stretch, and every use of the slices sees the same bounds.
+    """
+    micros = F.unix_micros(F.col("broker_time"))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(
+        set(events.select(micros.alias("t")).approxQuantile("t", probabilities, 0.001))
+    )
+    if not bounds:
+        return events.withColumn("slice", F.lit(0))
+    edges = F.array(*[F.lit(int(b)).cast("long") for b in bounds])
+    return events.withColumn("slice", F.size(F.filter(edges, lambda b: b <= micros)))
+
+
 def flag_late(events: DataFrame, ranges: int = 64) -> DataFrame:
     """Timed events with ``window_end`` and ``late``, for arrival one message
     per micro-batch.
@@ -128,19 +146,14 @@ def flag_late(events: DataFrame, ranges: int = 64) -> DataFrame:
     the watermark is the largest event time of earlier arrivals minus one
     hour; a message is late when its window ends at or before it.
 
-    The running maximum is a prefix scan done without a single-task window:
-    the events are range-partitioned on the arrival order into balanced
-    slices (Spark samples the bounds, so a burst of arrivals is split too);
-    each slice's maximum is reduced to one row, the small table of slice
-    maxima (``ranges`` rows) gets its own prefix maximum, and within a slice
-    the window only spans that slice.
+    The running maximum is a prefix scan without a single-task window: the
+    events are cut into slices of arrival time; each slice's maximum is
+    reduced to one row, the small table of slice maxima (``ranges`` rows at
+    most) gets its own prefix maximum, and within a slice the window only
+    spans that slice.
     """
     order = ["broker_time", "partition", "offset"]
-    keyed = (
-        events.withColumn("window_end", F.window("event_time", WINDOW).end)
-        .repartitionByRange(ranges, *order)
-        .withColumn("slice", F.spark_partition_id())
-    )
+    keyed = arrival_slices(events, ranges).withColumn("window_end", F.window("event_time", WINDOW).end)
     slice_max = keyed.groupBy("slice").agg(F.max("event_time").alias("slice_max"))
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before_slice = slice_max.select(
