@@ -45,12 +45,14 @@ def kafka_starting_offsets(topic: str, start: str | int | Mapping[int, int]) ->
         return "earliest"
     if isinstance(start, bool):
         raise ValueError(f"invalid starting offset: {start!r}")
-    if isinstance(start, int) or (isinstance(start, str) and _INTEGER.match(start.strip())):
+    if isinstance(start, int) and start >= 0:
+        return json.dumps({topic: {"0": start}})
+    if isinstance(start, str) and _INTEGER.match(start.strip()):
         return json.dumps({topic: {"0": int(start)}})
     if isinstance(start, Mapping):
         offsets = {}
         for partition, offset in start.items():
-            if isinstance(offset, bool) or not isinstance(offset, int) or int(partition) < 0:
+            if isinstance(offset, bool) or not isinstance(offset, int) or offset < 0 or int(partition) < 0:
                 raise ValueError(f"invalid starting offset for partition {partition!r}: {offset!r}")
             offsets[str(int(partition))] = offset
         return json.dumps({topic: offsets})
