@@ -16,6 +16,8 @@ MALFORMED_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 LOOKUP_SCHEMES = r"(?i:https?|ftp)"
 # Any URL scheme, for URLs whose scheme has been checked already.
 ANY_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
+# The web schemes the click log keeps, matched case-sensitively.
+WEB_SCHEMES = r"https?"
 
 
 def host_pattern(schemes: str) -> str:
@@ -48,9 +50,12 @@ def is_web_url(url: Column) -> Column:
 
 
 def url_host(url: Column, schemes: str = ANY_SCHEME) -> Column:
-    """Host of ``url`` (case kept) or NULL when it has none."""
-    pattern = host_pattern(schemes)
-    return F.when(url.rlike(pattern), F.regexp_extract(url, pattern, 1))
+    """Host of ``url`` (case kept) or NULL when it has none.
+
+    One regex pass: the host group is never empty, so an empty extract means
+    the pattern did not match.
+    """
+    return F.nullif(F.regexp_extract(url, host_pattern(schemes), 1), F.lit(""))
 
 
 def strip_www(host: Column) -> Column:
@@ -59,8 +64,10 @@ def strip_www(host: Column) -> Column:
 
 
 def log_domain(decoded_url: Column) -> Column:
-    """Domain of a decoded click-log URL: host without a leading ``www.``."""
-    return strip_www(url_host(decoded_url))
+    """Domain of a decoded click-log URL: the host of an ``http://`` or
+    ``https://`` URL (case-sensitive scheme) without a leading ``www.``;
+    NULL for other schemes or without a host."""
+    return strip_www(url_host(decoded_url, WEB_SCHEMES))
 
 
 def lookup_domain(url: Column) -> Column:

@@ -40,10 +40,16 @@ def clean_click_log(click_log: DataFrame) -> DataFrame:
 
 
 def log_domains(click_log: DataFrame) -> DataFrame:
-    """``uid, domain`` of every clean visit that has a host."""
+    """``uid, domain`` of every clean visit that has a host.
+
+    The scheme test and the host come from one regex over the decoded URL,
+    so each row is decoded and matched once for the filter and once for the
+    output column.
+    """
+    decoded = percent_decode(F.col("url"))
     return (
-        _clean(click_log)
-        .select("uid", log_domain(F.col("url")).alias("domain"))
+        click_log.where(F.col("uid").isNotNull() & F.col("url").isNotNull())
+        .select("uid", log_domain(decoded).alias("domain"))
         .where(F.col("domain").isNotNull())
     )
 
@@ -75,7 +81,7 @@ def segment_visit_total(counts: DataFrame) -> DataFrame:
 def relevance(s: Column, n: Column, total: Column) -> Column:
     """s^2 / (n T) in double precision; NULL when T is 0."""
     s_d = s.cast("double")
-    return F.when(total != 0, (s_d * s_d) / (n.cast("double") * total.cast("double")))
+    return F.try_divide(s_d * s_d, n.cast("double") * total.cast("double"))
 
 
 def relevance_scores(counts: DataFrame) -> DataFrame:
