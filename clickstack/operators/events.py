@@ -6,6 +6,7 @@ A message is a row of the event log (``value`` bytes, ``partition``,
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clickstack.functions.events import (
@@ -120,25 +121,37 @@ def hourly_unique_visitors(events: DataFrame, relative_error: float = 0.01) -> D
     ).select(F.unix_seconds(F.col("window.start")).alias("start_ts"), "users")
 
 
+def default_ranges(events: DataFrame) -> int:
+    """Slices for the arrival scan: the session's shuffle parallelism, so
+    slices shrink as the cluster and its configured partitions grow."""
+    spark = events.sparkSession
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
     """Events with ``slice``: consecutive, roughly equal ranges of broker time.
 
     The range bounds are approximate quantiles of the broker time (at most
     ``ranges - 1`` numbers reach the driver), so a burst of arrivals is split
     like any other stretch, and every use of the slices sees the same bounds.
+    Rows find their slice by binary search over the bounds (ML Bucketizer,
+    in the JVM).
     """
-    micros = F.unix_micros(F.col("broker_time"))
+    micros = F.unix_micros(F.col("broker_time")).cast("double")
     probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(
-        set(events.select(micros.alias("t")).approxQuantile("t", probabilities, 0.001))
+    precision = min(0.001, 1.0 / (4 * ranges))
+    with_time = events.withColumn("_arrival", micros)
+    bounds = sorted(set(with_time.approxQuantile("_arrival", probabilities, precision)))
+    splits = [-float("inf"), *bounds, float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_arrival", outputCol="_slice")
+    return (
+        bucketizer.transform(with_time)
+        .withColumn("slice", F.col("_slice").cast("int"))
+        .drop("_arrival", "_slice")
     )
-    if not bounds:
-        return events.withColumn("slice", F.lit(0))
-    edges = F.array(*[F.lit(int(b)).cast("long") for b in bounds])
-    return events.withColumn("slice", F.size(F.filter(edges, lambda b: b <= micros)))
 
 
-def flag_late(events: DataFrame, ranges: int = 64) -> DataFrame:
+def flag_late(events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Timed events with ``window_end`` and ``late``, for arrival one message
     per micro-batch.
 
@@ -153,7 +166,8 @@ def flag_late(events: DataFrame, ranges: int = 64) -> DataFrame:
     spans that slice.
     """
     order = ["broker_time", "partition", "offset"]
-    keyed = arrival_slices(events, ranges).withColumn("window_end", F.window("event_time", WINDOW).end)
+    slices = arrival_slices(events, ranges or default_ranges(events))
+    keyed = slices.withColumn("window_end", F.window("event_time", WINDOW).end)
     slice_max = keyed.groupBy("slice").agg(F.max("event_time").alias("slice_max"))
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before_slice = slice_max.select(
@@ -171,14 +185,14 @@ def flag_late(events: DataFrame, ranges: int = 64) -> DataFrame:
     )
 
 
-def late_events(events: DataFrame, ranges: int = 64) -> DataFrame:
+def late_events(events: DataFrame, ranges: int | None = None) -> DataFrame:
     """``partition, offset, event_time, window_end`` of late messages."""
     return flag_late(events, ranges).where(F.col("late")).select(
         "partition", "offset", "event_time", "window_end"
     )
 
 
-def hourly_sales_in_arrival_order(events: DataFrame, ranges: int = 64) -> DataFrame:
+def hourly_sales_in_arrival_order(events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Final hourly figures of the stream fed one message at a time: the
     hourly sales of every message that is not late."""
     return hourly_sales(flag_late(events, ranges).where(~F.col("late")))

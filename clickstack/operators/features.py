@@ -48,13 +48,22 @@ def top_domain_vocabulary(domain_counts: DataFrame, k: int = VOCABULARY_SIZE) ->
 
 
 def user_domain_lists(visits: DataFrame) -> DataFrame:
-    """``uid, domains``: each user's non-NULL domains, one entry per visit."""
-    return (
+    """``uid, domains``: each user's non-NULL domains, one entry per visit.
+
+    Visits are counted per (uid, domain) first, so a user's aggregation
+    buffer holds one entry per distinct domain however long the history is;
+    the repeats are laid out only in the final row.
+    """
+    per_domain = (
         with_domain(visits)
         .where(F.col("uid").isNotNull())
-        .groupBy("uid")
-        .agg(F.collect_list("domain").alias("domains"))
+        .groupBy("uid", "domain")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
     )
+    entry = F.when(F.col("domain").isNotNull(), F.struct("domain", "n"))
+    lists = per_domain.groupBy("uid").agg(F.collect_list(entry).alias("entries"))
+    repeated = F.transform("entries", lambda e: F.array_repeat(e["domain"], e["n"]))
+    return lists.select("uid", F.flatten(repeated).cast("array<string>").alias("domains"))
 
 
 def domain_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:

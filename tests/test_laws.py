@@ -244,3 +244,17 @@ def test_latest_event_date_fails_without_events(spark, workdir):
     days = event_ops.archive_rows(empty)
     with pytest.raises(ValueError):
         matrix.snapshot_name(days)
+
+
+def test_user_domain_lists_hold_every_visit(spark, sf01):
+    from clickstack.operators.features import with_domain
+    from clickstack.operators.weblogs import flatten_visits
+
+    visits = with_domain(flatten_visits(tables.load(spark, sf01, tables.WEBLOGS)))
+    want = {}
+    for r in visits.where("uid is not null").collect():
+        want.setdefault(r["uid"], Counter())
+        if r["domain"] is not None:
+            want[r["uid"]][r["domain"]] += 1
+    got = {r["uid"]: Counter(r["domains"]) for r in features.user_domain_lists(spark, sf01).collect()}
+    assert got == want
