@@ -147,3 +147,9 @@ def replay_user_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``snapshot_date, uid, counts``; ``replay_daily`` writes the same
     snapshots one dated folder at a time."""
     return matrix.daily_snapshots(_archived(spark, tables_dir))
+
+
+def user_items_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide snapshot the update job stores: ``uid``, the stored columns
+    in place, then new item columns ascending, 0 where a user has nothing."""
+    return merged_matrix(_base(spark, tables_dir), user_items_long(spark, tables_dir))
