@@ -51,9 +51,19 @@ def snapshot_name(archived: DataFrame) -> str:
 
 
 def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:
-    """``uid`` then one BIGINT column per key (0 where a user has none)."""
-    maps = cnt.nonzero_maps(long)
-    return maps.select("uid", *cnt.map_to_columns(F.col("counts"), keys))
+    """``uid`` then one BIGINT column per key (0 where a user has none).
+
+    A pivot over the given key list: each user's row is filled from its
+    nonzero cells by key position, so the cost per user follows its cells,
+    not the width of the catalog. Rows with a NULL key keep a user present.
+    """
+    users = long.where(F.col("uid").isNotNull())
+    if not keys:
+        return users.select("uid").distinct()
+    pivoted = users.groupBy("uid").pivot("key", keys).agg(F.sum("n"))
+    return pivoted.select(
+        "uid", *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("long").alias(k) for k in keys]
+    )
 
 
 def merged_columns(base_columns: list[str], new_keys: list[str]) -> list[str]:
