@@ -96,40 +96,48 @@ def domain_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _hour_and_day(visits: DataFrame) -> DataFrame:
+def time_indicators(visits: DataFrame) -> DataFrame:
+    """Per visit, 0/1 flags: one per UTC hour, one per weekday, and one each
+    for working hours [9, 18) and the evening [18, 24). A visit without a
+    timestamp has every flag 0."""
     seconds = epoch_seconds(F.col("timestamp"))
-    return visits.select("uid", utc_hour(seconds).alias("hour"), utc_weekday(seconds).alias("weekday"))
+    hour = utc_hour(seconds)
+    weekday = utc_weekday(seconds)
+
+    def flag(cond):
+        return F.coalesce(cond, F.lit(False)).cast("int")
+
+    return visits.select(
+        "uid",
+        *[flag(hour == h).alias(name) for h, name in enumerate(HOUR_COLUMNS)],
+        *[flag(weekday == d).alias(name) for d, name in zip(WEEKDAYS_FROM_MONDAY, DAY_COLUMNS)],
+        flag(hour.between(WORK_HOURS[0], WORK_HOURS[1] - 1)).alias(WORK_SHARE),
+        flag(hour.between(EVENING_HOURS[0], EVENING_HOURS[1] - 1)).alias(EVENING_SHARE),
+    )
 
 
 def hour_weekday_columns() -> list:
-    hours = [
-        F.count_if(F.col("hour") == h).cast("long").alias(name) for h, name in enumerate(HOUR_COLUMNS)
-    ]
-    days = [
-        F.count_if(F.col("weekday") == d).cast("long").alias(name)
-        for d, name in zip(WEEKDAYS_FROM_MONDAY, DAY_COLUMNS)
-    ]
-    return hours + days
+    return [F.sum(c).cast("long").alias(c) for c in (*HOUR_COLUMNS, *DAY_COLUMNS)]
 
 
 def share_columns() -> list:
+    """Shares over all of a user's visits, those without a timestamp included."""
     total = F.count(F.lit(1))
-    work = F.count_if(F.col("hour").between(WORK_HOURS[0], WORK_HOURS[1] - 1))
-    evening = F.count_if(F.col("hour").between(EVENING_HOURS[0], EVENING_HOURS[1] - 1))
-    return [
-        (work / total).cast("double").alias(WORK_SHARE),
-        (evening / total).cast("double").alias(EVENING_SHARE),
-    ]
+    return [(F.sum(c) / total).cast("double").alias(c) for c in (WORK_SHARE, EVENING_SHARE)]
+
+
+def _user_flags(visits: DataFrame) -> DataFrame:
+    return time_indicators(visits.where(F.col("uid").isNotNull()))
 
 
 def hour_weekday_counts(visits: DataFrame) -> DataFrame:
     """Per user, visits in each UTC hour and on each UTC weekday."""
-    return _hour_and_day(visits).where(F.col("uid").isNotNull()).groupBy("uid").agg(*hour_weekday_columns())
+    return _user_flags(visits).groupBy("uid").agg(*hour_weekday_columns())
 
 
 def daypart_fractions(visits: DataFrame) -> DataFrame:
     """Per user, the share of all its visits in working hours and in the evening."""
-    return _hour_and_day(visits).where(F.col("uid").isNotNull()).groupBy("uid").agg(*share_columns())
+    return _user_flags(visits).groupBy("uid").agg(*share_columns())
 
 
 def web_user_features(visits: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
@@ -139,9 +147,7 @@ def web_user_features(visits: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
     is a second per-user aggregation over (uid, domain) counts. Both come out
     hash-partitioned by uid, so joining them moves no more data.
     """
-    times = _hour_and_day(visits).where(F.col("uid").isNotNull()).groupBy("uid").agg(
-        *hour_weekday_columns(), *share_columns()
-    )
+    times = _user_flags(visits).groupBy("uid").agg(*hour_weekday_columns(), *share_columns())
     vocabulary = top_domain_vocabulary(domain_visit_counts(visits), k)
     vectors = domain_vectors(visits, vocabulary)
     return times.join(vectors, "uid", "left")

@@ -11,7 +11,7 @@ from clickstack.plans.events import messages, read_archive, write_archive
 from clickstack.plans.matrix import merged_matrix
 from clickstack.operators import matrix
 from clickstack.session import scratch_path
-from clickstack.sources.sinks import snapshot_path, write_parquet
+from clickstack.sources.sinks import write_parquet, write_snapshot
 
 # Heavy-hitter domains: listed from a 0.1% share of visits, never below 0.05%,
 # counts within 0.01% of all visits.
@@ -116,8 +116,7 @@ def features_after_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     date = matrix.snapshot_name(archived)
     base = tables.load(spark, tables_dir, tables.USER_ITEMS_BASE)
     updated = merged_matrix(base, matrix.user_item_counts(archived))
-    write_parquet(updated, snapshot_path(f"{work}/matrix", date))
-    snapshot = spark.read.parquet(snapshot_path(f"{work}/matrix", date))
+    snapshot = spark.read.parquet(write_snapshot(updated, f"{work}/matrix", date))
     written = run_user_features(
         spark, tables.load(spark, tables_dir, tables.WEBLOGS), snapshot, f"{work}/features"
     )

@@ -10,7 +10,7 @@ from clickstack.operators import events, matrix
 from clickstack.plans.events import messages, read_archive, write_archive
 from clickstack.session import scratch_path
 from clickstack.sources.files import read_latest_snapshot, snapshot_dates
-from clickstack.sources.sinks import snapshot_path, write_parquet
+from clickstack.sources.sinks import snapshot_path, write_snapshot
 
 
 def _archived(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def update_snapshot(spark: SparkSession, archive_root: str, matrix_root: str) ->
 def write_first_snapshot(archived: DataFrame, matrix_root: str) -> str:
     long = matrix.user_item_counts(archived)
     date = matrix.snapshot_name(archived)
-    wide = matrix.wide_matrix(long, cnt.distinct_keys(long))
-    write_parquet(wide, snapshot_path(matrix_root, date))
+    write_snapshot(matrix.wide_matrix(long, cnt.distinct_keys(long)), matrix_root, date)
     return date
 
 
@@ -61,7 +60,7 @@ def write_updated_snapshot(spark: SparkSession, archived: DataFrame, matrix_root
     merged = merged_matrix(base, matrix.user_item_counts(archived))
     if date == base_date:
         merged = merged.checkpoint(eager=True)
-    write_parquet(merged, snapshot_path(matrix_root, date))
+    write_snapshot(merged, matrix_root, date)
     return date
 
 
@@ -120,8 +119,7 @@ def update_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     archived = read_archive(spark, f"{work}/archive")
     date = matrix.snapshot_name(archived)
     merged = merged_matrix(_base(spark, tables_dir), matrix.user_item_counts(archived))
-    write_parquet(merged, snapshot_path(f"{work}/matrix", date))
-    return nonzero_counts(spark.read.parquet(snapshot_path(f"{work}/matrix", date)))
+    return nonzero_counts(spark.read.parquet(write_snapshot(merged, f"{work}/matrix", date)))
 
 
 def replay_daily(spark: SparkSession, archive_root: str, matrix_root: str) -> list[str]:

@@ -85,3 +85,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def snapshot_path(root: str, date: str) -> str:
     return f"{root.rstrip('/')}/{date}"
+
+
+def write_snapshot(df: DataFrame, root: str, date: str) -> str:
+    """Write a matrix snapshot as Parquet under ``<root>/<date>``; returns the path."""
+    path = snapshot_path(root, date)
+    write_parquet(df, path)
+    return path
