@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from clickstack.functions.clock import WEEKDAYS_FROM_MONDAY, epoch_seconds, utc_hour, utc_weekday
 from clickstack.functions.urls import feature_domain
-from clickstack.operators import counts as cnt
 
 VOCABULARY_SIZE = 1000
 HOUR_COLUMNS = tuple(f"web_hour_{h}" for h in range(24))

@@ -86,10 +86,13 @@ def archive_job(
     write_archive(read_kafka_batch(spark, servers, topic, start), root)
 
 
-def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the stored topic into a fresh folder and read the archive back."""
+def archive_events(
+    spark: SparkSession, tables_dir: str, start: str | int | Mapping[int, int] = "earliest"
+) -> DataFrame:
+    """Archive the stored topic, from the earliest offsets or from ``start``,
+    into a fresh folder and read the archive back."""
     root = scratch_path(spark, "archive")
-    write_archive(messages(spark, tables_dir), root)
+    write_archive(slice_from_offsets(messages(spark, tables_dir), start), root)
     return read_archive(spark, root)
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickstack import tables
 from clickstack.operators import counts as cnt
-from clickstack.operators import features, heavy_hitters, weblogs
+from clickstack.operators import features, heavy_hitters, matrix, weblogs
 from clickstack.plans.events import messages, read_archive, write_archive
 from clickstack.plans.matrix import merged_matrix
-from clickstack.operators import matrix
 from clickstack.session import scratch_path
 from clickstack.sources.sinks import write_parquet, write_snapshot
 

@@ -9,7 +9,7 @@ from clickstack.operators import counts as cnt
 from clickstack.operators import events, matrix
 from clickstack.plans.events import messages, read_archive, write_archive
 from clickstack.session import scratch_path
-from clickstack.sources.files import read_latest_snapshot, snapshot_dates
+from clickstack.sources.files import read_latest_snapshot
 from clickstack.sources.sinks import snapshot_path, write_snapshot
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickstack import tables
-from clickstack.operators import relevance
+from clickstack.operators import quality, relevance
 from clickstack.session import scratch_path
 from clickstack.sources.files import (
     CLICK_LOG_SCHEMA,
@@ -14,7 +15,6 @@ from clickstack.sources.files import (
     read_tsv,
 )
 from clickstack.sources.sinks import write_report_tsv
-from pyspark.sql.types import StringType, StructField, StructType
 
 REPORT_SIZE = 100
 REPORT_SCHEMA = StructType([StructField("url", StringType()), StructField("rel", StringType())])
@@ -113,8 +113,6 @@ def domain_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-log rows the ranking drops, each with the first reason."""
-    from clickstack.operators import quality
-
     _, log = _inputs(spark, tables_dir)
     return quality.click_log_rejects(log)
 
