@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 # only pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARY_SCHEMA = "value string, estimate long, is_total boolean"
+_SUMMARY_SCHEMA = "value string, estimate long"
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
@@ -35,21 +35,13 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             values = batch["value"].dropna()
-            total += len(values)
             if values.empty:
                 continue
             summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
             summary = _reduce(summary, k)
-        yield pd.DataFrame(
-            {
-                "value": list(summary.index) + [None],
-                "estimate": list(summary.values) + [total],
-                "is_total": [False] * len(summary) + [True],
-            }
-        )
+        yield pd.DataFrame({"value": list(summary.index), "estimate": list(summary.values)})
 
     return summarise
 
@@ -70,11 +62,13 @@ def frequent_values(
     summaries = values.select(F.col(column).cast("string").alias("value")).mapInPandas(
         _summaries(k), _SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("estimate").alias("estimate"))
-    total = merged.where(F.col("is_total")).agg(F.coalesce(F.sum("estimate"), F.lit(0))).scalar()
+    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    # N is a plain JVM count over the same input, so the Python summaries
+    # run once.
+    total = values.agg(F.count(column)).scalar()
     # Any cut between the lowest estimate of a supported value and the
     # exclusion share separates the two; take the middle.
     cut = (support - error + exclude_below) / 2
-    return merged.where(~F.col("is_total") & (F.col("estimate") >= total * F.lit(cut))).select(
+    return merged.where(F.col("estimate") >= total * F.lit(cut)).select(
         F.col("value").alias(column), F.col("estimate").cast("long").alias("estimate")
     )

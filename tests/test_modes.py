@@ -47,3 +47,20 @@ def odd_dir():
 def test_dirty_tables_match_duckdb(spark, odd_dir, name):
     query, sql = CASES[name]
     assert as_bag(query(spark, odd_dir).collect()) == as_bag(duckdb_rows(odd_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [features.visit_time_parts, features.hour_weekday_counts, features.daypart_fractions],
+    ids=lambda q: q.__name__,
+)
+def test_session_time_zone_does_not_change_utc_parts(spark, sf01, query):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = as_bag(query(spark, sf01).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = as_bag(query(spark, sf01).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
