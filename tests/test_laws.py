@@ -258,3 +258,74 @@ def test_user_domain_lists_hold_every_visit(spark, sf01):
             want[r["uid"]][r["domain"]] += 1
     got = {r["uid"]: Counter(r["domains"]) for r in features.user_domain_lists(spark, sf01).collect()}
     assert got == want
+
+
+def _payload_text(value):
+    import json
+
+    if value is None:
+        return None
+    if isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return json.dumps(value)
+
+
+def test_event_parsing_matches_a_json_library(spark, sf01):
+    import json
+    import re
+
+    fields = ("event_type", "category", "item_id", "item_price", "uid", "timestamp")
+    want = {}
+    for r in tables.load(spark, sf01, tables.EVENT_MESSAGES).collect():
+        try:
+            obj = json.loads(bytes(r["value"]).decode("utf-8"))
+        except ValueError:
+            obj = None
+        obj = obj if isinstance(obj, dict) else {}
+        parsed = tuple(_payload_text(obj.get(k)) for k in fields)
+        ts = parsed[-1]
+        when = None
+        if ts is not None and re.fullmatch(r"-?[0-9]+", ts):
+            when = dt.datetime.fromtimestamp(int(ts) // 1000, tz=dt.timezone.utc).replace(tzinfo=None)
+        want[(r["partition"], r["offset"])] = (*parsed, when)
+    got = {
+        (r["partition"], r["offset"]): tuple(r[k] for k in fields) + (r["event_time"],)
+        for r in events_plans_parse(spark, sf01)
+    }
+    assert got == want
+
+
+def events_plans_parse(spark, tables_dir):
+    return event_plans.parse_event_json(spark, tables_dir).collect()
+
+
+def _lookup_domain(url):
+    import re
+
+    if url is None:
+        return None
+    m = re.match(r"^(?:[hH][tT][tT][pP][sS]?|[fF][tT][pP])://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)", url)
+    if not m:
+        return url
+    host = m.group(1)
+    return host[4:] if host.startswith("www.") else host
+
+
+def test_lookup_domains_and_category_pairs(spark, sf01):
+    from clickstack.operators.weblogs import flatten_visits
+
+    visits = flatten_visits(tables.load(spark, sf01, tables.WEBLOGS)).collect()
+    want = Counter((v["uid"], _lookup_domain(v["url"])) for v in visits)
+    got = Counter(tuple(r) for r in mart.visit_domains_or_url(spark, sf01).collect())
+    assert got == want
+    cats = Counter(
+        (r["domain"], r["category"]) for r in tables.load(spark, sf01, tables.DOMAIN_CATEGORIES).collect()
+    )
+    pairs = Counter()
+    for (uid, domain), n in want.items():
+        for (d, c), m in cats.items():
+            if d == domain and d is not None:
+                pairs[(uid, domain, c)] += n * m
+    assert Counter(tuple(r) for r in mart.categorize_visits(spark, sf01).collect()) == pairs
