@@ -10,6 +10,8 @@ fields left out; consumers keep the last message per ``start_ts``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -23,6 +25,10 @@ from clickstack.operators.events import (
 
 WATERMARK = "1 hour"
 TRIGGER = "5 seconds"
+# The state is keyed by hour window only, so a few open windows at a time:
+# a handful of state partitions serves any input volume (input rows are
+# combined per task before the stateful shuffle).
+STATE_PARTITIONS = 8
 REPORT_SCHEMA = StructType(
     [
         StructField("start_ts", LongType()),
@@ -66,11 +72,33 @@ def encode_messages(report: DataFrame, topic: str | None = None) -> DataFrame:
     return report.select(*cols)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int):
+    """Start a query with its own number of state partitions.
+
+    A streaming query copies the session settings when it starts and keeps
+    the partition count in its checkpoint, so the session value is restored
+    right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_kafka_sink(
-    report: DataFrame, servers: str, topic: str, checkpoint: str, trigger: str = TRIGGER
+    report: DataFrame,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    trigger: str = TRIGGER,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Emit changed windows to a topic every ``trigger``; progress in ``checkpoint``."""
-    return (
+    writer = (
         encode_messages(report, topic)
         .select("value", "topic")
         .writeStream.outputMode("update")
@@ -78,8 +106,9 @@ def start_kafka_sink(
         .option("kafka.bootstrap.servers", servers)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
-        .start()
     )
+    with _state_partitions(report.sparkSession, state_partitions):
+        return writer.start()
 
 
 def start_folder_sink(
@@ -88,6 +117,7 @@ def start_folder_sink(
     checkpoint: str,
     trigger: str | None = TRIGGER,
     available_now: bool = False,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Emit changed windows as JSON message files, one folder per micro-batch.
 
@@ -102,7 +132,8 @@ def start_folder_sink(
 
     writer = report.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.foreachBatch(write_batch).start()
+    with _state_partitions(report.sparkSession, state_partitions):
+        return writer.foreachBatch(write_batch).start()
 
 
 def latest_windows(spark: SparkSession, path: str) -> DataFrame:
