@@ -63,6 +63,12 @@ def strip_www(host: Column) -> Column:
     return F.regexp_replace(host, r"^www\.", "")
 
 
+def web_host_or_empty(decoded_url: Column) -> Column:
+    """Host of an ``http://`` or ``https://`` URL (case-sensitive scheme), or
+    '' when there is none: one regex pass, cheap to test with ``!= ''``."""
+    return F.regexp_extract(decoded_url, host_pattern(WEB_SCHEMES), 1)
+
+
 def log_domain(decoded_url: Column) -> Column:
     """Domain of a decoded click-log URL: the host of an ``http://`` or
     ``https://`` URL (case-sensitive scheme) without a leading ``www.``;

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clickstack.functions.urls import is_web_url, log_domain, percent_decode
+from clickstack.functions.urls import is_web_url, percent_decode, strip_www, web_host_or_empty
 
 
 def segment_members(segments: DataFrame) -> DataFrame:
@@ -49,8 +49,9 @@ def log_domains(click_log: DataFrame) -> DataFrame:
     decoded = percent_decode(F.col("url"))
     return (
         click_log.where(F.col("uid").isNotNull() & F.col("url").isNotNull())
-        .select("uid", log_domain(decoded).alias("domain"))
-        .where(F.col("domain").isNotNull())
+        .select("uid", web_host_or_empty(decoded).alias("host"))
+        .where(F.col("host") != "")
+        .select("uid", strip_www(F.col("host")).alias("domain"))
     )
 
 
