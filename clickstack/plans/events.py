@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickstack import tables
 from clickstack.functions.events import EVENT_FIELDS
 from clickstack.operators import events
-from clickstack.session import scratch_path, use_utc
+from clickstack.session import kept, scratch_path, use_utc
 from clickstack.sources.files import read_event_archive
 from clickstack.sources.sinks import write_partitioned_json
 from clickstack.sources.stores import read_kafka_batch, slice_from_offsets
@@ -57,16 +58,13 @@ def write_archive(log_slice: DataFrame, root: str, replace_only_written_days: bo
     The parsed slice is kept (memory, then disk) for the two writes, so the
     log is read once and both trees see the same messages.
     """
-    rows = events.archive_rows(log_slice).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with kept(events.archive_rows(log_slice)) as rows:
         for event_type in events.ARCHIVED_TYPES:
             write_partitioned_json(
                 rows.where(F.col("event_type") == event_type),
                 f"{root.rstrip('/')}/{event_type}",
                 replace_only_written_days,
             )
-    finally:
-        rows.unpersist()
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +76,24 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return trees[0].unionByName(trees[1])
 
 
+def archive_days(spark: SparkSession, root: str, event_type: str) -> list[str]:
+    """Days present in one archive tree, from its folder names (no data is
+    read); rows without a day are not listed."""
+    files = read_event_archive(spark, f"{root.rstrip('/')}/{event_type}").inputFiles()
+    days = {m.group(1) for f in files for m in [re.search(r"/p_date=([0-9]{8})/", f)] if m}
+    return sorted(days)
+
+
+def archive_snapshot_name(spark: SparkSession, root: str) -> str:
+    """The snapshot date of an archive: its latest view day, else its latest
+    buy day; an error when the archive holds no dated events."""
+    for event_type in ("view", "buy"):
+        days = archive_days(spark, root, event_type)
+        if days:
+            return days[-1]
+    raise ValueError(f"no archived buy or view events with a day under {root}: nothing to snapshot")
+
+
 def archive_job(
     spark: SparkSession, servers: str, topic: str, start: str | int | Mapping[int, int], root: str
 ) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickstack import tables
 from clickstack.operators import counts as cnt
 from clickstack.operators import features, heavy_hitters, matrix, weblogs
-from clickstack.plans.events import messages, read_archive, write_archive
+from clickstack.plans.events import archive_snapshot_name, messages, read_archive, write_archive
 from clickstack.plans.matrix import merged_matrix
-from clickstack.session import scratch_path
+from clickstack.session import kept, scratch_path
 from clickstack.sources.sinks import write_parquet, write_snapshot
 
 # Heavy-hitter domains: listed from a 0.1% share of visits, never below 0.05%,
@@ -111,11 +111,12 @@ def features_after_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot, then write the features of the updated matrix."""
     work = scratch_path(spark, "features-after-update")
     write_archive(messages(spark, tables_dir), f"{work}/archive")
+    date = archive_snapshot_name(spark, f"{work}/archive")
     archived = read_archive(spark, f"{work}/archive")
-    date = matrix.snapshot_name(archived)
     base = tables.load(spark, tables_dir, tables.USER_ITEMS_BASE)
-    updated = merged_matrix(base, matrix.user_item_counts(archived))
-    snapshot = spark.read.parquet(write_snapshot(updated, f"{work}/matrix", date))
+    with kept(matrix.user_item_counts(archived)) as new_long:
+        path = write_snapshot(merged_matrix(base, new_long), f"{work}/matrix", date)
+    snapshot = spark.read.parquet(path)
     written = run_user_features(
         spark, tables.load(spark, tables_dir, tables.WEBLOGS), snapshot, f"{work}/features"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickstack import tables
 from clickstack.operators import counts as cnt
 from clickstack.operators import events, matrix
-from clickstack.plans.events import messages, read_archive, write_archive
-from clickstack.session import scratch_path
+from clickstack.plans.events import archive_snapshot_name, messages, read_archive, write_archive
+from clickstack.session import kept, scratch_path
 from clickstack.sources.files import read_latest_snapshot
 from clickstack.sources.sinks import snapshot_path, write_snapshot
 
@@ -34,33 +34,44 @@ def nonzero_counts(wide: DataFrame) -> DataFrame:
 
 def build_snapshot(spark: SparkSession, archive_root: str, matrix_root: str) -> str:
     """Build the matrix from an archive and write it to ``<matrix_root>/<date>``;
-    returns the date (the latest view day, else the latest buy day)."""
-    return write_first_snapshot(read_archive(spark, archive_root), matrix_root)
+    returns the date (the latest view day, else the latest buy day, read
+    from the archive's folder names)."""
+    date = archive_snapshot_name(spark, archive_root)
+    return write_first_snapshot(read_archive(spark, archive_root), matrix_root, date)
 
 
 def update_snapshot(spark: SparkSession, archive_root: str, matrix_root: str) -> str:
     """Add an archive's events to the latest snapshot under ``matrix_root``
     and write the sum as the snapshot of the archive's latest day."""
-    return write_updated_snapshot(spark, read_archive(spark, archive_root), matrix_root)
+    date = archive_snapshot_name(spark, archive_root)
+    return write_updated_snapshot(spark, read_archive(spark, archive_root), matrix_root, date)
 
 
-def write_first_snapshot(archived: DataFrame, matrix_root: str) -> str:
-    long = matrix.user_item_counts(archived)
-    date = matrix.snapshot_name(archived)
-    write_snapshot(matrix.wide_matrix(long, cnt.distinct_keys(long)), matrix_root, date)
+def write_first_snapshot(archived: DataFrame, matrix_root: str, date: str | None = None) -> str:
+    """Write the matrix of archived events as a new snapshot. The per-user
+    counts are kept while the key list and the wide table are made from them."""
+    date = date or matrix.snapshot_name(archived)
+    with kept(matrix.user_item_counts(archived)) as long:
+        write_snapshot(matrix.wide_matrix(long, cnt.distinct_keys(long)), matrix_root, date)
     return date
 
 
-def write_updated_snapshot(spark: SparkSession, archived: DataFrame, matrix_root: str) -> str:
-    """When the new snapshot's day is the base snapshot's own, the merged
-    table is first checkpointed to the shared checkpoint folder, so
-    overwriting the base no longer depends on reading it."""
+def write_updated_snapshot(
+    spark: SparkSession, archived: DataFrame, matrix_root: str, date: str | None = None
+) -> str:
+    """Add archived events to the latest snapshot and write the sum.
+
+    When the new snapshot's day is the base snapshot's own, the merged table
+    is first checkpointed to the shared checkpoint folder, so overwriting the
+    base no longer depends on reading it.
+    """
     base_date, base = read_latest_snapshot(spark, matrix_root)
-    date = matrix.snapshot_name(archived)
-    merged = merged_matrix(base, matrix.user_item_counts(archived))
-    if date == base_date:
-        merged = merged.checkpoint(eager=True)
-    write_snapshot(merged, matrix_root, date)
+    date = date or matrix.snapshot_name(archived)
+    with kept(matrix.user_item_counts(archived)) as new_long:
+        merged = merged_matrix(base, new_long)
+        if date == base_date:
+            merged = merged.checkpoint(eager=True)
+        write_snapshot(merged, matrix_root, date)
     return date
 
 
@@ -116,10 +127,11 @@ def update_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot back."""
     work = scratch_path(spark, "update-user-items")
     write_archive(messages(spark, tables_dir), f"{work}/archive")
+    date = archive_snapshot_name(spark, f"{work}/archive")
     archived = read_archive(spark, f"{work}/archive")
-    date = matrix.snapshot_name(archived)
-    merged = merged_matrix(_base(spark, tables_dir), matrix.user_item_counts(archived))
-    return nonzero_counts(spark.read.parquet(write_snapshot(merged, f"{work}/matrix", date)))
+    with kept(matrix.user_item_counts(archived)) as new_long:
+        path = write_snapshot(merged_matrix(_base(spark, tables_dir), new_long), f"{work}/matrix", date)
+    return nonzero_counts(spark.read.parquet(path))
 
 
 def replay_daily(spark: SparkSession, archive_root: str, matrix_root: str) -> list[str]:

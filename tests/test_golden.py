@@ -285,3 +285,15 @@ def test_latest_date_prefers_views(spark):
     assert matrix.snapshot_name(only_buys) == "20200105"
     with pytest.raises(ValueError):
         matrix.snapshot_name(archived.where("false"))
+
+
+def test_snapshot_name_from_archive_folders(spark, workdir):
+    only_buys = os.path.join(workdir, "buys")
+    _archive(spark, only_buys, [event("buy", "u1", utc_ms("2020-05-02 10:00:00"))])
+    assert event_plans.archive_snapshot_name(spark, only_buys) == "20200502"
+    nothing = os.path.join(workdir, "nothing")
+    _archive(spark, nothing, [event("click", "u1", utc_ms("2020-05-02 10:00:00"))])
+    with pytest.raises(ValueError):
+        event_plans.archive_snapshot_name(spark, nothing)
+    with pytest.raises(ValueError):
+        matrix_plans.build_snapshot(spark, nothing, os.path.join(workdir, "matrix"))
