@@ -10,6 +10,7 @@ from clickstack.operators import features, heavy_hitters, matrix, weblogs
 from clickstack.plans.events import archive_snapshot_name, messages, read_archive, write_archive
 from clickstack.plans.matrix import merged_matrix
 from clickstack.session import kept, scratch_path
+from clickstack.sources.files import read_weblogs_json
 from clickstack.sources.sinks import write_parquet, write_snapshot
 
 # Heavy-hitter domains: listed from a 0.1% share of visits, never below 0.05%,
@@ -82,6 +83,12 @@ def run_user_features(spark: SparkSession, weblogs_df: DataFrame, matrix_df: Dat
     return spark.read.parquet(output)
 
 
+def user_features_job(spark: SparkSession, weblogs_json: str, snapshot: str, output: str) -> DataFrame:
+    """The feature job over its raw inputs: nested JSON web logs and a matrix
+    snapshot folder; writes the feature table to ``output``."""
+    return run_user_features(spark, read_weblogs_json(spark, weblogs_json), spark.read.parquet(snapshot), output)
+
+
 def feature_table_as_maps(table: DataFrame, matrix_columns: list[str]) -> DataFrame:
     """The written feature table with its matrix columns folded into ``counts``."""
     keys = [c for c in matrix_columns if c != "uid"]

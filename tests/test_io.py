@@ -110,3 +110,17 @@ def test_jdbc_column_check():
     assert sinks.column_mismatch(["uid", "a"], ["uid", "a"]) is None
     assert "new ['b']" in sinks.column_mismatch(["uid", "a"], ["uid", "a", "b"])
     assert sinks.column_mismatch(["uid", "a", "b"], ["uid", "b", "a"]) is not None
+
+
+def test_feature_job_over_raw_files_equals_table_query(spark, sf001, workdir):
+    from clickstack.plans import features
+
+    logs = os.path.join(workdir, "weblogs")
+    tables.load(spark, sf001, tables.WEBLOGS).write.json(logs)
+    snapshot = os.path.join(workdir, "matrix", "20260601")
+    tables.load(spark, sf001, tables.USER_ITEMS_BASE).write.parquet(snapshot)
+    written = features.user_features_job(spark, logs, snapshot, os.path.join(workdir, "features"))
+    base_columns = tables.load(spark, sf001, tables.USER_ITEMS_BASE).columns
+    assert written.columns[: len(base_columns)] == base_columns
+    from_files = features.feature_table_as_maps(written, base_columns)
+    assert as_bag(from_files.collect()) == as_bag(features.user_features(spark, sf001).collect())
