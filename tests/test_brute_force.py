@@ -153,3 +153,15 @@ def test_union_aligned(spark, sf01):
     want.update({("new", uid): {c: cells.get(c, 0) for c in columns} for uid, cells in new.items()})
     got = {(r["source"], r["uid"]): dict(r["counts"]) for r in matrix.union_aligned(spark, sf01).collect()}
     assert got == want
+
+
+def test_sales_window_messages_round_trip(spark, sf01):
+    from clickstack.plans import sales
+
+    report = {r["start_ts"]: r.asDict() for r in sales.hourly_sales_batch(spark, sf01).collect()}
+    messages = sales.sales_window_messages(spark, sf01).collect()
+    assert len(messages) == len(report)
+    for m in messages:
+        decoded = json.loads(m["value"])
+        want = {k: v for k, v in report[m["start_ts"]].items() if v is not None}
+        assert decoded == want
