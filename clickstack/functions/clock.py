@@ -11,8 +11,6 @@ from pyspark.sql import Column, functions as F
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
-# Weekday abbreviations in Spark's dayofweek order (1 = Sunday ... 7 = Saturday).
-WEEKDAYS_FROM_SUNDAY = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 # Feature column order of the weekdays.
 WEEKDAYS_FROM_MONDAY = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 

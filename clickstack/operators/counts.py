@@ -66,11 +66,6 @@ def dense_map(counts: Column, keys: list[str]) -> Column:
     return F.map_from_arrays(names, values)
 
 
-def map_to_columns(counts: Column, keys: list[str]) -> list[Column]:
-    """One BIGINT column per key, 0 where the map lacks it."""
-    return [F.coalesce(counts.getItem(k), F.lit(0)).cast("long").alias(k) for k in keys]
-
-
 def wide_to_long(wide: DataFrame, key_columns: list[str]) -> DataFrame:
     """``uid, key, n`` of a wide count table: nonzero cells, plus one row with
     a NULL key per user so users with only zeros are kept."""

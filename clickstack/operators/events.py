@@ -22,7 +22,6 @@ from clickstack.operators.quality import first_reason
 
 ARCHIVED_TYPES = ("buy", "view")
 WINDOW = "1 hour"
-WINDOW_SECONDS = 3600
 WATERMARK_SECONDS = 3600
 
 

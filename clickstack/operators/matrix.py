@@ -13,9 +13,6 @@ from clickstack.functions.text import slug
 from clickstack.operators import counts as cnt
 from clickstack.operators.quality import collisions
 
-EVENT_TYPES = ("buy", "view")
-
-
 def item_key(event_type, item_id):
     return F.concat(event_type, F.lit("_"), slug(item_id))
 
