@@ -7,13 +7,15 @@ share a slug share a key and their counts add.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from clickstack.functions.text import slug
 from clickstack.operators import counts as cnt
 from clickstack.operators.quality import collisions
 
-def item_key(event_type, item_id):
+
+def item_key(event_type: Column, item_id: Column) -> Column:
+    """``<event type>_<item slug>``, the matrix column of an event."""
     return F.concat(event_type, F.lit("_"), slug(item_id))
 
 
