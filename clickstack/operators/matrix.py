@@ -29,24 +29,33 @@ def user_item_counts(archived: DataFrame) -> DataFrame:
     return cnt.count_keys(rows, item_key(F.col("event_type"), F.col("item_id")))
 
 
+NOTHING_TO_SNAPSHOT = "no archived buy or view events with a day: nothing to snapshot"
+
+
 def latest_date(archived: DataFrame) -> DataFrame:
     """One row ``p_date``: the greatest day of view events, or of buy events
-    when there are no views; no row when nothing is archived."""
+    when there are no views; NULL when nothing dated is archived."""
     days = archived.where(F.col("p_date").isNotNull()).agg(
         F.max(F.when(F.col("event_type") == "view", F.col("p_date"))).alias("view_day"),
         F.max(F.when(F.col("event_type") == "buy", F.col("p_date"))).alias("buy_day"),
     )
-    return days.select(F.coalesce("view_day", "buy_day").alias("p_date")).where(
-        F.col("p_date").isNotNull()
+    return days.select(F.coalesce("view_day", "buy_day").alias("p_date"))
+
+
+def latest_date_or_fail(archived: DataFrame) -> DataFrame:
+    """``latest_date`` whose evaluation fails when nothing dated is archived."""
+    day = F.col("p_date")
+    return latest_date(archived).select(
+        F.when(day.isNotNull(), day).otherwise(F.raise_error(F.lit(NOTHING_TO_SNAPSHOT))).alias("p_date")
     )
 
 
 def snapshot_name(archived: DataFrame) -> str:
     """The date that names a new snapshot; an error when nothing is archived."""
-    row = latest_date(archived).first()
-    if row is None:
-        raise ValueError("no archived buy or view events with a day: nothing to snapshot")
-    return row["p_date"]
+    day = latest_date(archived).first()["p_date"]
+    if day is None:
+        raise ValueError(NOTHING_TO_SNAPSHOT)
+    return day
 
 
 def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:

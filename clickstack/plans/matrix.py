@@ -90,14 +90,7 @@ def user_items_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row with the snapshot date; evaluating it fails when nothing is archived."""
-    archived = _archived(spark, tables_dir)
-    days = archived.where(F.col("p_date").isNotNull()).agg(
-        F.max(F.when(F.col("event_type") == "view", F.col("p_date"))).alias("view_day"),
-        F.max(F.when(F.col("event_type") == "buy", F.col("p_date"))).alias("buy_day"),
-    )
-    day = F.coalesce("view_day", "buy_day")
-    message = F.lit("no archived buy or view events with a day: nothing to snapshot")
-    return days.select(F.when(day.isNotNull(), day).otherwise(F.raise_error(message)).alias("p_date"))
+    return matrix.latest_date_or_fail(_archived(spark, tables_dir))
 
 
 def item_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

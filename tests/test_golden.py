@@ -297,3 +297,11 @@ def test_snapshot_name_from_archive_folders(spark, workdir):
         event_plans.archive_snapshot_name(spark, nothing)
     with pytest.raises(ValueError):
         matrix_plans.build_snapshot(spark, nothing, os.path.join(workdir, "matrix"))
+
+
+def test_latest_event_date_query_fails_without_events(spark):
+    empty = messages(spark, ['{"event_type": "search", "timestamp": 1}'])  # made-up search-only slice
+    from clickstack.operators import events as event_ops
+
+    with pytest.raises(Exception, match="nothing to snapshot"):
+        matrix.latest_date_or_fail(event_ops.archive_rows(empty)).collect()
