@@ -116,6 +116,7 @@ def time_indicators(visits: DataFrame) -> DataFrame:
 
 
 def hour_weekday_columns() -> list:
+    """Per-user sums of the hour and weekday flags."""
     return [F.sum(c).cast("long").alias(c) for c in (*HOUR_COLUMNS, *DAY_COLUMNS)]
 
 

@@ -25,10 +25,12 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message as its six text fields and its event time."""
     return events.parse_event_json(messages(spark, tables_dir))
 
 
 def event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC day of every message, as the archive names its folders."""
     return events.event_dates(messages(spark, tables_dir))
 
 
@@ -41,10 +43,12 @@ def events_from_offsets(
 
 
 def invalid_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages no shop job can use, each with the first reason it fails."""
     return events.invalid_messages(messages(spark, tables_dir))
 
 
 def archive_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived rows per event type and day, to check what the archive holds."""
     return events.archive_day_counts(events.archive_rows(messages(spark, tables_dir)))
 
 

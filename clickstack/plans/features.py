@@ -25,18 +25,22 @@ def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per web visit of the nested histories."""
     return _visits(spark, tables_dir)
 
 
 def feature_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised domain of every web visit, as used in feature vectors."""
     return weblogs.feature_domains(_visits(spark, tables_dir))
 
 
 def visit_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC date-time text, weekday and hour of every web visit."""
     return weblogs.visit_time_parts(_visits(spark, tables_dir))
 
 
 def domain_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per normalised domain over all users."""
     return features.domain_visit_counts(_visits(spark, tables_dir))
 
 
@@ -50,28 +54,34 @@ def approx_domain_visit_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def top_domain_vocabulary(spark: SparkSession, tables_dir: str, k: int = features.VOCABULARY_SIZE) -> DataFrame:
+    """The k most visited domains, numbered alphabetically: the vector positions."""
     return features.top_domain_vocabulary(features.domain_visit_counts(_visits(spark, tables_dir)), k)
 
 
 def user_domain_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visited domains, one entry per visit."""
     return features.user_domain_lists(_visits(spark, tables_dir))
 
 
 def domain_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, visits to each vocabulary domain as a fixed-length vector."""
     visits = _visits(spark, tables_dir)
     vocabulary = features.top_domain_vocabulary(features.domain_visit_counts(visits))
     return features.domain_vectors(visits, vocabulary)
 
 
 def hour_weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, visits in each UTC hour and on each weekday."""
     return features.hour_weekday_counts(_visits(spark, tables_dir))
 
 
 def daypart_fractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the share of visits in working hours and in the evening."""
     return features.daypart_fractions(_visits(spark, tables_dir))
 
 
 def web_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web features of every web user, before the matrix join."""
     return features.web_user_features(_visits(spark, tables_dir))
 
 
@@ -108,6 +118,7 @@ def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_features_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column list of the feature table the feature job writes."""
     base = tables.load(spark, tables_dir, tables.USER_ITEMS_BASE)
     web = features.web_user_features(_visits(spark, tables_dir))
     return cnt.column_list(features.user_features_table(base, web))

@@ -85,6 +85,7 @@ def merged_matrix(base: DataFrame, new_long: DataFrame) -> DataFrame:
 
 
 def user_items_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user-by-item counts in long form, one row per user and key."""
     return matrix.user_item_counts(_archived(spark, tables_dir))
 
 
@@ -94,16 +95,19 @@ def latest_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw item ids that normalise to a shared matrix key."""
     return matrix.key_collisions(_archived(spark, tables_dir))
 
 
 def union_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and new matrix rows stacked over the merged column set."""
     long = user_items_long(spark, tables_dir)
     new = matrix.wide_matrix(long, cnt.distinct_keys(long))
     return matrix.union_aligned(_base(spark, tables_dir), new)
 
 
 def user_items_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column list of the snapshot the update job writes."""
     return cnt.column_list(merged_matrix(_base(spark, tables_dir), user_items_long(spark, tables_dir)))
 
 

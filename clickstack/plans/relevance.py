@@ -36,26 +36,31 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user segment as a set of ids."""
     segments, _ = _inputs(spark, tables_dir)
     return relevance.segment_members(segments)
 
 
 def decode_log_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click-log row with its percent-decoded URL."""
     _, log = _inputs(spark, tables_dir)
     return relevance.decode_log_urls(log)
 
 
 def clean_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-log rows usable for ranking, URLs decoded."""
     _, log = _inputs(spark, tables_dir)
     return relevance.clean_click_log(log)
 
 
 def log_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The domain of every clean click-log visit."""
     _, log = _inputs(spark, tables_dir)
     return relevance.log_domains(log)
 
 
 def flag_segment_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean visit flagged 1 for segment members, else 0."""
     segments, log = _inputs(spark, tables_dir)
     return relevance.flag_segment_visits(
         relevance.log_domains(log), relevance.segment_members(segments)
@@ -63,18 +68,22 @@ def flag_segment_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_visit_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits by segment members, the denominator of relevance."""
     return relevance.segment_visit_total(_counts(spark, tables_dir))
 
 
 def domain_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain, visits by segment members and by everyone."""
     return _counts(spark, tables_dir)
 
 
 def relevance_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relevance of every domain to the segment, unformatted and unlimited."""
     return relevance.relevance_scores(_counts(spark, tables_dir))
 
 
 def top_relevant_domains(spark: SparkSession, tables_dir: str, n: int = REPORT_SIZE) -> DataFrame:
+    """The n most relevant domains with their rank."""
     return relevance.top_relevant_domains(relevance.relevance_scores(_counts(spark, tables_dir)), n)
 
 

@@ -16,18 +16,22 @@ def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_sales_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly revenue, visitor events, purchases and average order value."""
     return events.hourly_sales(_timed(spark, tables_dir))
 
 
 def hourly_unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct identified users per hour."""
     return events.hourly_unique_visitors(_timed(spark, tables_dir))
 
 
 def late_sales_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages a one-message-per-batch stream would drop as late."""
     return events.late_events(_timed(spark, tables_dir))
 
 
 def hourly_sales_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final hourly figures of a one-message-per-batch stream."""
     return events.hourly_sales_in_arrival_order(_timed(spark, tables_dir))
 
 

@@ -83,6 +83,7 @@ def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, for example a matrix snapshot."""
     return spark.read.parquet(path)
 
 

@@ -80,10 +80,12 @@ def write_partitioned_json(df: DataFrame, path: str, replace_only_written_days:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Parquet over earlier output."""
     df.write.mode("overwrite").parquet(path)
 
 
 def snapshot_path(root: str, date: str) -> str:
+    """The folder of the snapshot of ``date`` under ``root``."""
     return f"{root.rstrip('/')}/{date}"
 
 

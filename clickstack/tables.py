@@ -17,6 +17,7 @@ USER_ITEMS_BASE = "user_items_base"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
