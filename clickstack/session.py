@@ -59,3 +59,22 @@ def kept(df: DataFrame) -> Iterator[DataFrame]:
         yield held
     finally:
         held.unpersist()
+
+
+def cluster_settings(shuffle_partitions: int, checkpoint_dir: str) -> dict[str, str]:
+    """Session settings the jobs are planned for on a large cluster.
+
+    ``shuffle_partitions`` should be about the shuffled bytes of the largest
+    stage divided by 200 MB; adaptive execution then merges small partitions
+    and splits skewed ones.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.checkpoint.dir": checkpoint_dir,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    }

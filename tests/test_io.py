@@ -124,3 +124,12 @@ def test_feature_job_over_raw_files_equals_table_query(spark, sf001, workdir):
     assert written.columns[: len(base_columns)] == base_columns
     from_files = features.feature_table_as_maps(written, base_columns)
     assert as_bag(from_files.collect()) == as_bag(features.user_features(spark, sf001).collect())
+
+
+def test_cluster_settings_name_a_shared_checkpoint_folder():
+    from clickstack.session import cluster_settings
+
+    conf = cluster_settings(4000, "hdfs:///shared/ckpt")
+    assert conf["spark.checkpoint.dir"] == "hdfs:///shared/ckpt"
+    assert conf["spark.sql.shuffle.partitions"] == "4000"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
