@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 MAX_WIDE_KEYS = 10000
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for Spark, so dots, spaces and backticks in
+    names made from data are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def count_keys(rows: DataFrame, key: Column) -> DataFrame:
     """``uid, key, n``: rows per (uid, key), NULL keys skipped, NULL uids kept."""
     return (
@@ -72,7 +78,7 @@ def wide_to_long(wide: DataFrame, key_columns: list[str]) -> DataFrame:
     present = wide.select("uid", F.lit(None).cast("string").alias("key"), F.lit(0).cast("long").alias("n"))
     if not key_columns:
         return present
-    cells = wide.unpivot("uid", key_columns, "key", "n").select(
+    cells = wide.unpivot("uid", [F.col(quoted(c)) for c in key_columns], "key", "n").select(
         "uid", "key", F.col("n").cast("long").alias("n")
     )
     return cells.where(F.col("n") != 0).unionByName(present)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from clickstack.functions.clock import WEEKDAYS_FROM_MONDAY, epoch_seconds, utc_hour, utc_weekday
 from clickstack.functions.urls import feature_domain
+from clickstack.operators import counts as cnt
 
 VOCABULARY_SIZE = 1000
 HOUR_COLUMNS = tuple(f"web_hour_{h}" for h in range(24))
@@ -158,7 +159,7 @@ def user_features(matrix: DataFrame, web_features: DataFrame) -> DataFrame:
     then the web features."""
     keys = [c for c in matrix.columns if c != "uid"]
     counts = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(k).cast("long") for k in keys])
+        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(cnt.quoted(k)).cast("long") for k in keys])
     ) if keys else F.create_map().cast("map<string,bigint>")
     joined = matrix.join(web_features, "uid", "inner")
     feature_cols = [c for c in web_features.columns if c != "uid"]
@@ -168,4 +169,6 @@ def user_features(matrix: DataFrame, web_features: DataFrame) -> DataFrame:
 def user_features_table(matrix: DataFrame, web_features: DataFrame) -> DataFrame:
     """The written feature table: every matrix column, then the web features."""
     feature_cols = [c for c in web_features.columns if c != "uid"]
-    return matrix.join(web_features, "uid", "inner").select(*matrix.columns, *feature_cols)
+    return matrix.join(web_features, "uid", "inner").select(
+        *[F.col(cnt.quoted(c)) for c in matrix.columns], *feature_cols
+    )

@@ -70,7 +70,7 @@ def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:
         return users.select("uid").distinct()
     pivoted = users.groupBy("uid").pivot("key", keys).agg(F.sum("n"))
     return pivoted.select(
-        "uid", *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("long").alias(k) for k in keys]
+        "uid", *[F.coalesce(F.col(cnt.quoted(k)), F.lit(0)).cast("long").alias(k) for k in keys]
     )
 
 
@@ -100,7 +100,7 @@ def union_aligned(base: DataFrame, new: DataFrame) -> DataFrame:
     def side(df: DataFrame, source: str) -> DataFrame:
         present = set(df.columns)
         values = [
-            (F.col(c).cast("long") if c in present else F.lit(0).cast("long")) for c in columns
+            (F.col(cnt.quoted(c)).cast("long") if c in present else F.lit(0).cast("long")) for c in columns
         ]
         counts = (
             F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*values))

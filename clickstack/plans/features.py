@@ -103,7 +103,7 @@ def feature_table_as_maps(table: DataFrame, matrix_columns: list[str]) -> DataFr
     """The written feature table with its matrix columns folded into ``counts``."""
     keys = [c for c in matrix_columns if c != "uid"]
     counts = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(k).cast("long") for k in keys])
+        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(cnt.quoted(k)).cast("long") for k in keys])
     )
     rest = [c for c in table.columns if c not in set(matrix_columns)]
     return table.select("uid", counts.alias("counts"), *rest)

@@ -27,7 +27,7 @@ def nonzero_counts(wide: DataFrame) -> DataFrame:
     if not keys:
         return wide.select("uid", F.create_map().cast("map<string,bigint>").alias("counts"))
     full = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(k).cast("long") for k in keys])
+        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(cnt.quoted(k)).cast("long") for k in keys])
     )
     return wide.select("uid", F.map_filter(full, lambda k, v: v != 0).alias("counts"))
 

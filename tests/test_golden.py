@@ -305,3 +305,19 @@ def test_latest_event_date_query_fails_without_events(spark):
 
     with pytest.raises(Exception, match="nothing to snapshot"):
         matrix.latest_date_or_fail(event_ops.archive_rows(empty)).collect()
+
+
+def test_matrix_keys_with_dots_spaces_and_backticks(spark):
+    from clickstack.operators import counts
+
+    # Made-up item keys with characters Spark would otherwise read as syntax.
+    long = spark.createDataFrame(
+        [("u1", "buy_a.b", 1), ("u1", "view_x`y", 2), ("u2", "buy_c d", 3), ("u3", None, 0)],
+        "uid string, key string, n long",
+    )
+    wide = matrix.wide_matrix(long, counts.distinct_keys(long))
+    assert wide.columns == ["uid", "buy_a.b", "buy_c d", "view_x`y"]
+    assert sorted(tuple(r) for r in wide.collect()) == [("u1", 1, 0, 2), ("u2", 0, 3, 0), ("u3", 0, 0, 0)]
+    merged = matrix.merge_long(wide, long.where("key is not null"))
+    as_maps = {r["uid"]: dict(r["counts"]) for r in counts.nonzero_maps(merged).collect()}
+    assert as_maps == {"u1": {"buy_a.b": 2, "view_x`y": 4}, "u2": {"buy_c d": 6}, "u3": {}}
