@@ -37,8 +37,10 @@ def percent_decode(url: Column) -> Column:
     Invalid byte sequences become U+FFFD; a URL with a malformed escape
     decodes to ''; NULL stays NULL. Decoding is applied once.
     """
+    plain = ~url.contains("%") & ~url.contains("+")
     return (
         F.when(url.isNull(), F.lit(None).cast("string"))
+        .when(plain, url)  # nothing to decode: most URLs skip the decoder
         .when(url.rlike(MALFORMED_ESCAPE), F.lit(""))
         .otherwise(F.coalesce(F.try_url_decode(url), F.lit("")))
     )

@@ -30,11 +30,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``payload`` is NULL when the value is not a JSON object.
     """
+    # The payload comes out of a one-element explode: filters on parsed
+    # fields then stay above this generator instead of being pushed into the
+    # scan, where they would parse every message's JSON a second time.
     parsed = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        payload_map(F.col("value")).alias("payload"),
+        F.explode(F.array(payload_map(F.col("value")))).alias("payload"),
     )
     return parsed.select("partition", "offset", "broker_time", "payload", *payload_fields(F.col("payload")))
 

@@ -25,12 +25,11 @@ def with_domain(visits: DataFrame) -> DataFrame:
 
 def domain_visit_counts(visits: DataFrame) -> DataFrame:
     """``domain, visits`` per non-NULL feature domain, over all users."""
-    return (
-        with_domain(visits)
-        .where(F.col("domain").isNotNull())
-        .groupBy("domain")
-        .agg(F.count(F.lit(1)).alias("visits"))
-    )
+    # NULL domains form one group, dropped by its count after the
+    # aggregation; a filter on the domain would be pushed into the scan and
+    # parse every URL twice.
+    counts = with_domain(visits).groupBy("domain").agg(F.count("domain").alias("visits"))
+    return counts.where(F.col("visits") > 0)
 
 
 def top_domain_vocabulary(domain_counts: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:

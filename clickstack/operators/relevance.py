@@ -39,22 +39,21 @@ def clean_click_log(click_log: DataFrame) -> DataFrame:
     return _clean(click_log)
 
 
-def log_domains(click_log: DataFrame) -> DataFrame:
-    """``uid, domain`` of every clean visit that has a host.
-
-    The scheme test and the host come from one regex over the decoded URL,
-    so each row is decoded and matched once for the filter and once for the
-    output column.
-    """
+def visit_domains(click_log: DataFrame) -> DataFrame:
+    """``uid, domain`` of every click-log row with a uid and a URL; the
+    domain is NULL when the decoded URL is not a web URL with a host."""
     decoded = percent_decode(F.col("url"))
-    return (
-        click_log.where(F.col("uid").isNotNull() & F.col("url").isNotNull())
-        .select("uid", web_host_or_empty(decoded).alias("host"))
-        .where(F.col("host") != "")
-        .select("uid", strip_www(F.col("host")).alias("domain"))
+    host = web_host_or_empty(decoded)
+    return click_log.where(F.col("uid").isNotNull() & F.col("url").isNotNull()).select(
+        "uid", F.when(host != "", strip_www(host)).alias("domain")
     )
 
 
+def log_domains(click_log: DataFrame) -> DataFrame:
+    """``uid, domain`` of every clean visit that has a host."""
+    return visit_domains(click_log).where(F.col("domain").isNotNull())
+
+
 def flag_segment_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Every visit with ``flag`` 1 for segment members, else 0.
 
@@ -67,11 +66,20 @@ def flag_segment_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def domain_segment_counts(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """``domain, s, n``: segment visits and all visits per domain."""
+    """``domain, s, n``: segment visits and all visits per domain.
+
+    ``visits`` may hold rows whose domain is NULL (``visit_domains``): they
+    form one group that is dropped by its count of domains after the
+    aggregation. A filter on the domain itself would be pushed back into
+    the scan and decode and match every URL a second time.
+    """
     flagged = flag_segment_visits(visits, members)
-    return flagged.groupBy("domain").agg(
-        F.sum("flag").cast("long").alias("s"), F.count(F.lit(1)).alias("n")
+    has_domain = F.col("domain").isNotNull()
+    counts = flagged.groupBy("domain").agg(
+        F.sum(F.when(has_domain, F.col("flag"))).cast("long").alias("s"),
+        F.count("domain").alias("n"),
     )
+    return counts.where(F.col("n") > 0)
 
 
 def segment_visit_total(counts: DataFrame) -> DataFrame:

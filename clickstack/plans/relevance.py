@@ -31,7 +31,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     segments, log = _inputs(spark, tables_dir)
     return relevance.domain_segment_counts(
-        relevance.log_domains(log), relevance.segment_members(segments)
+        relevance.visit_domains(log), relevance.segment_members(segments)
     )
 
 
@@ -97,7 +97,7 @@ def run_domain_relevance(
     """Rank domains for the segment, write the top ``n`` as one headerless
     TSV (replacing earlier output) and return the written report."""
     counts = relevance.domain_segment_counts(
-        relevance.log_domains(click_log), relevance.segment_members(segments)
+        relevance.visit_domains(click_log), relevance.segment_members(segments)
     )
     report = relevance.relevance_report(relevance.relevance_scores(counts), n)
     write_report_tsv(report, output_path)
