@@ -23,13 +23,29 @@ def with_domain(visits: DataFrame) -> DataFrame:
     return visits.withColumn("domain", feature_domain(F.col("url")))
 
 
+def user_domain_counts(visits: DataFrame) -> DataFrame:
+    """``uid, domain, n``: visits per (uid, domain), NULL uids and NULL
+    domains included. Every domain-based feature starts from this table, so
+    each URL is parsed once and a long history shrinks to one row per
+    distinct domain before any shuffle."""
+    return with_domain(visits).groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("n"))
+
+
+def domain_counts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """``domain, visits`` per non-NULL domain from (uid, domain) counts.
+
+    The NULL domain's group is dropped by its (NULL) sum after the
+    aggregation; a filter on the domain itself would be pushed down to the
+    scan and parse every URL a second time.
+    """
+    visits = F.sum(F.when(F.col("domain").isNotNull(), F.col("n")))
+    counts = pairs.groupBy("domain").agg(visits.cast("long").alias("visits"))
+    return counts.where(F.col("visits") > 0)
+
+
 def domain_visit_counts(visits: DataFrame) -> DataFrame:
     """``domain, visits`` per non-NULL feature domain, over all users."""
-    # NULL domains form one group, dropped by its count after the
-    # aggregation; a filter on the domain would be pushed into the scan and
-    # parse every URL twice.
-    counts = with_domain(visits).groupBy("domain").agg(F.count("domain").alias("visits"))
-    return counts.where(F.col("visits") > 0)
+    return domain_counts_from_pairs(user_domain_counts(visits))
 
 
 def top_domain_vocabulary(domain_counts: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
@@ -53,45 +69,46 @@ def user_domain_lists(visits: DataFrame) -> DataFrame:
     buffer holds one entry per distinct domain however long the history is;
     the repeats are laid out only in the final row.
     """
-    per_domain = (
-        with_domain(visits)
-        .where(F.col("uid").isNotNull())
-        .groupBy("uid", "domain")
-        .agg(F.count(F.lit(1)).cast("int").alias("n"))
-    )
-    entry = F.when(F.col("domain").isNotNull(), F.struct("domain", "n"))
-    lists = per_domain.groupBy("uid").agg(F.collect_list(entry).alias("entries"))
+    per_domain = user_domain_counts(visits)
+    entry = F.when(F.col("domain").isNotNull(), F.struct("domain", F.col("n").cast("int").alias("n")))
+    lists = per_domain.groupBy("uid").agg(
+        F.collect_list(entry).alias("entries"), F.count("uid").alias("uid_rows")
+    ).where(F.col("uid_rows") > 0)
     repeated = F.transform("entries", lambda e: F.array_repeat(e["domain"], e["n"]))
     return lists.select("uid", F.flatten(repeated).cast("array<string>").alias("domains"))
 
 
 def domain_vectors(visits: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``uid, domain_features``: per user, visits to each vocabulary entry.
+    """``uid, domain_features``: per user, visits to each vocabulary entry."""
+    return vectors_from_pairs(user_domain_counts(visits), vocabulary)
 
-    Visits are counted per (uid, domain) first; only vocabulary hits are kept
-    per user (at most k entries), then laid out by position. The vocabulary
-    holds at most k rows, so Spark broadcasts it.
+
+def vectors_from_pairs(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``uid, domain_features`` from (uid, domain) counts.
+
+    Only vocabulary hits are kept per user (at most k entries), then laid out
+    by position. The vocabulary holds at most k rows, so it is broadcast.
+    Users are grouped with the NULL uid included and that group is dropped by
+    its uid count afterwards, which keeps the (uid, domain) counts shared
+    with the vocabulary rather than recomputed under another filter.
     """
-    per_domain = (
-        with_domain(visits)
-        .where(F.col("uid").isNotNull())
-        .groupBy("uid", "domain")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
-    hits = per_domain.join(F.broadcast(vocabulary.select("domain", "position")), "domain", "left")
+    hits = pairs.join(F.broadcast(vocabulary.select("domain", "position")), "domain", "left")
     per_user = hits.groupBy("uid").agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "n")))
-        ).alias("hits")
+        ).alias("hits"),
+        F.count("uid").alias("uid_rows"),
     )
     vector = F.transform(
         F.sequence(F.lit(0), F.col("size") - 1),
         lambda i: F.coalesce(F.element_at(F.col("hits"), i), F.lit(0)).cast("int"),
     )
     empty = F.array().cast("array<int>")
-    return per_user.withColumn("size", size).select(
-        "uid", F.when(F.col("size") > 0, vector).otherwise(empty).alias("domain_features")
+    return (
+        per_user.where(F.col("uid_rows") > 0)
+        .withColumn("size", size)
+        .select("uid", F.when(F.col("size") > 0, vector).otherwise(empty).alias("domain_features"))
     )
 
 
@@ -148,9 +165,9 @@ def web_user_features(visits: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
     hash-partitioned by uid, so joining them moves no more data.
     """
     times = _user_flags(visits).groupBy("uid").agg(*hour_weekday_columns(), *share_columns())
-    vocabulary = top_domain_vocabulary(domain_visit_counts(visits), k)
-    vectors = domain_vectors(visits, vocabulary)
-    return times.join(vectors, "uid", "left")
+    pairs = user_domain_counts(visits)
+    vocabulary = top_domain_vocabulary(domain_counts_from_pairs(pairs), k)
+    return times.join(vectors_from_pairs(pairs, vocabulary), "uid", "left")
 
 
 def user_features(matrix: DataFrame, web_features: DataFrame) -> DataFrame:

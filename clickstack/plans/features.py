@@ -65,9 +65,9 @@ def user_domain_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domain_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, visits to each vocabulary domain as a fixed-length vector."""
-    visits = _visits(spark, tables_dir)
-    vocabulary = features.top_domain_vocabulary(features.domain_visit_counts(visits))
-    return features.domain_vectors(visits, vocabulary)
+    pairs = features.user_domain_counts(_visits(spark, tables_dir))
+    vocabulary = features.top_domain_vocabulary(features.domain_counts_from_pairs(pairs))
+    return features.vectors_from_pairs(pairs, vocabulary)
 
 
 def hour_weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
