@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickstack import tables
 from clickstack.operators import events
@@ -94,3 +95,15 @@ SELECT start_ts::BIGINT AS start_ts, (start_ts + 3600)::BIGINT AS end_ts,
     / nullif(count(*) FILTER (WHERE event_type = 'buy'), 0) AS aov
 FROM timed GROUP BY start_ts
 """
+
+
+def hourly_sales_job(
+    spark: SparkSession, servers: str, topic: str, out_topic: str, checkpoint: str
+) -> StreamingQuery:
+    """The live report: subscribe to the event topic and emit every changed
+    hourly window to ``out_topic`` every 5 seconds; progress is kept in
+    ``checkpoint`` (shared storage), so a restart resumes where it stopped.
+    Returns the running query."""
+    use_utc(spark)
+    report = stream.hourly_sales_updates(stream.read_kafka_stream(spark, servers, topic))
+    return stream.start_kafka_sink(report, servers, out_topic, checkpoint)
