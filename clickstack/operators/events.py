@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
+from clickstack.functions.barrier import evaluated_once
 from clickstack.functions.events import (
     EVENT_FIELDS,
     event_day,
@@ -30,14 +31,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``payload`` is NULL when the value is not a JSON object.
     """
-    # The payload comes out of a one-element explode: filters on parsed
-    # fields then stay above this generator instead of being pushed into the
-    # scan, where they would parse every message's JSON a second time.
+    # Filters on parsed fields stay above the parse instead of being pushed
+    # into the scan, where they would parse every message a second time.
     parsed = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        F.explode(F.array(payload_map(F.col("value")))).alias("payload"),
+        evaluated_once(payload_map(F.col("value"))).alias("payload"),
     )
     return parsed.select("partition", "offset", "broker_time", "payload", *payload_fields(F.col("payload")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from clickstack.functions.barrier import evaluated_once
 from clickstack.functions.urls import MALFORMED_ESCAPE, is_web_url, log_domain, percent_decode
 
 
@@ -28,7 +29,7 @@ def click_log_rejects(click_log: DataFrame) -> DataFrame:
             ("no_host", log_domain(decoded).isNull()),
         ]
     )
-    return click_log.select("uid", "ts", "url", reason.alias("reason")).where(
+    return click_log.select("uid", "ts", "url", evaluated_once(reason).alias("reason")).where(
         F.col("reason").isNotNull()
     )
 

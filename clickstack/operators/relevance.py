@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from clickstack.functions.barrier import evaluated_once
 from clickstack.functions.urls import is_web_url, percent_decode, strip_www, web_host_or_empty
 
 
@@ -28,7 +29,7 @@ def decode_log_urls(click_log: DataFrame) -> DataFrame:
 
 
 def _clean(click_log: DataFrame) -> DataFrame:
-    decoded = percent_decode(F.col("url"))
+    decoded = evaluated_once(percent_decode(F.col("url")))
     return click_log.where(F.col("uid").isNotNull() & F.col("url").isNotNull()).select(
         "uid", "ts", decoded.alias("url")
     ).where(is_web_url(F.col("url")))
