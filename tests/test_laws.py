@@ -329,3 +329,37 @@ def test_lookup_domains_and_category_pairs(spark, sf01):
             if d == domain and d is not None:
                 pairs[(uid, domain, c)] += n * m
     assert Counter(tuple(r) for r in mart.categorize_visits(spark, sf01).collect()) == pairs
+
+
+def test_stream_restart_equals_one_run_over_the_same_batches(spark, sf01, workdir):
+    from clickstack.streaming import sales as stream
+
+    log = event_plans.messages(spark, sf01)
+    cut = log.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    halves = [log.where(F.col("timestamp") < cut), log.where(F.col("timestamp") >= cut)]
+    source = os.path.join(workdir, "source")
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+
+    def stream_of(path, **options):
+        reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true")
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.parquet(path)
+
+    # One run, two micro-batches of one file each.
+    whole = os.path.join(workdir, "whole")
+    sales.run_sales_stream(spark, stream_of(source, maxFilesPerTrigger="1"), f"{whole}/out", f"{whole}/ckpt")
+
+    # Two runs with a stop in between, the second resuming from the checkpoint.
+    split = os.path.join(workdir, "split")
+    staged = os.path.join(workdir, "staged")
+    for i in range(2):
+        spark.read.parquet(os.path.join(source, f"part{i}")).coalesce(1).write.parquet(
+            os.path.join(staged, f"part{i}")
+        )
+        sales.run_sales_stream(spark, stream_of(staged), f"{split}/out", f"{split}/ckpt")
+
+    one_run = sorted(tuple(r) for r in stream.latest_windows(spark, f"{whole}/out").collect())
+    restarted = sorted(tuple(r) for r in stream.latest_windows(spark, f"{split}/out").collect())
+    assert one_run == restarted and one_run
