@@ -139,6 +139,8 @@ def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
     Rows find their slice by binary search over the bounds (ML Bucketizer,
     in the JVM).
     """
+    if ranges <= 1:
+        return events.withColumn("slice", F.lit(0))
     micros = F.unix_micros(F.col("broker_time")).cast("double")
     probabilities = [i / ranges for i in range(1, ranges)]
     precision = min(0.001, 1.0 / (4 * ranges))
