@@ -74,3 +74,40 @@ def test_histograms_match_counting(spark, batch):
         for r in set(film_counts) | {1, 2, 3, 4, 5}:
             want_per_film[(film, r)] = film_counts.get(r, 0)
     assert per_film == want_per_film
+
+
+archived_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["buy", "view"]),
+        st.sampled_from(["u1", "u2", "u3", None]),
+        st.sampled_from(["TV-1", "tv 1", "Book 2", "Décor-Home-1", None]),
+        st.sampled_from(["20200101", "20200102", "20200103"]),
+    ),
+    max_size=40,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(archived_rows)
+def test_matrix_merge_of_two_parts_equals_the_whole(spark, batch):
+    from clickstack.operators import counts, matrix
+
+    df = spark.createDataFrame(batch, "event_type string, uid string, item_id string, p_date string")
+    first = df.where("p_date = '20200101'")
+    rest = df.where("p_date <> '20200101'")
+    first_long = matrix.user_item_counts(first)
+    base = matrix.wide_matrix(first_long, counts.distinct_keys(first_long))
+    merged = matrix.merge_long(base, matrix.user_item_counts(rest))
+
+    def nonzero(long):
+        return {r["uid"]: dict(r["counts"]) for r in counts.nonzero_maps(long).collect() if r["counts"]}
+
+    want = Counter()
+    for event_type, uid, item, _ in batch:
+        if uid is not None and item is not None:
+            want[(uid, event_type + "_" + item.lower().replace(" ", "_").replace("-", "_"))] += 1
+    expected = {}
+    for (uid, key), n in want.items():
+        expected.setdefault(uid, {})[key] = n
+    assert nonzero(merged) == expected
+    assert nonzero(matrix.user_item_counts(df)) == expected
