@@ -130,14 +130,16 @@ def default_ranges(events: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
+def arrival_slices(events: DataFrame, ranges: int, arrivals: DataFrame | None = None) -> DataFrame:
     """Events with ``slice``: consecutive, roughly equal ranges of broker time.
 
     The range bounds are approximate quantiles of the broker time (at most
     ``ranges - 1`` numbers reach the driver), so a burst of arrivals is split
     like any other stretch, and every use of the slices sees the same bounds.
-    Rows find their slice by binary search over the bounds (ML Bucketizer,
-    in the JVM).
+    ``arrivals`` (a ``broker_time`` column, by default the events themselves)
+    is what the quantiles are computed over; passing the raw log lets that
+    pass skip payload parsing. Rows find their slice by binary search over
+    the bounds (ML Bucketizer, in the JVM).
     """
     if ranges <= 1:
         return events.withColumn("slice", F.lit(0))
@@ -145,7 +147,8 @@ def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
     probabilities = [i / ranges for i in range(1, ranges)]
     precision = min(0.001, 1.0 / (4 * ranges))
     with_time = events.withColumn("_arrival", micros)
-    bounds = sorted(set(with_time.approxQuantile("_arrival", probabilities, precision)))
+    source = with_time if arrivals is None else arrivals.select(micros.alias("_arrival"))
+    bounds = sorted(set(source.approxQuantile("_arrival", probabilities, precision)))
     splits = [-float("inf"), *bounds, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_arrival", outputCol="_slice")
     return (
@@ -155,7 +158,9 @@ def arrival_slices(events: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def flag_late(events: DataFrame, ranges: int | None = None) -> DataFrame:
+def flag_late(
+    events: DataFrame, ranges: int | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Timed events with ``window_end`` and ``late``, for arrival one message
     per micro-batch.
 
@@ -170,7 +175,7 @@ def flag_late(events: DataFrame, ranges: int | None = None) -> DataFrame:
     spans that slice.
     """
     order = ["broker_time", "partition", "offset"]
-    slices = arrival_slices(events, ranges or default_ranges(events))
+    slices = arrival_slices(events, ranges or default_ranges(events), arrivals)
     keyed = slices.withColumn("window_end", F.window("event_time", WINDOW).end)
     slice_max = keyed.groupBy("slice").agg(F.max("event_time").alias("slice_max"))
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -189,17 +194,21 @@ def flag_late(events: DataFrame, ranges: int | None = None) -> DataFrame:
     )
 
 
-def late_events(events: DataFrame, ranges: int | None = None) -> DataFrame:
+def late_events(
+    events: DataFrame, ranges: int | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """``partition, offset, event_time, window_end`` of late messages."""
-    return flag_late(events, ranges).where(F.col("late")).select(
+    return flag_late(events, ranges, arrivals).where(F.col("late")).select(
         "partition", "offset", "event_time", "window_end"
     )
 
 
-def hourly_sales_in_arrival_order(events: DataFrame, ranges: int | None = None) -> DataFrame:
+def hourly_sales_in_arrival_order(
+    events: DataFrame, ranges: int | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Final hourly figures of the stream fed one message at a time: the
     hourly sales of every message that is not late."""
-    return hourly_sales(flag_late(events, ranges).where(~F.col("late")))
+    return hourly_sales(flag_late(events, ranges, arrivals).where(~F.col("late")))
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:

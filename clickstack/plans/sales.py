@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstack import tables
@@ -26,14 +26,21 @@ def hourly_unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataF
     return events.hourly_unique_visitors(_timed(spark, tables_dir))
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Broker times straight from the log: slicing needs no parsed payload.
+    return messages(spark, tables_dir).select(F.col("timestamp").alias("broker_time"))
+
+
 def late_sales_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages a one-message-per-batch stream would drop as late."""
-    return events.late_events(_timed(spark, tables_dir))
+    return events.late_events(_timed(spark, tables_dir), arrivals=_arrivals(spark, tables_dir))
 
 
 def hourly_sales_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final hourly figures of a one-message-per-batch stream."""
-    return events.hourly_sales_in_arrival_order(_timed(spark, tables_dir))
+    return events.hourly_sales_in_arrival_order(
+        _timed(spark, tables_dir), arrivals=_arrivals(spark, tables_dir)
+    )
 
 
 def sales_window_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
