@@ -160,3 +160,25 @@ def user_items_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide snapshot the update job stores: ``uid``, the stored columns
     in place, then new item columns ascending, 0 where a user has nothing."""
     return merged_matrix(_base(spark, tables_dir), user_items_long(spark, tables_dir))
+
+
+# DuckDB statement of the long-form matrix, over a view named event_messages.
+USER_ITEMS_LONG_SQL = """
+WITH payloads AS (
+  SELECT decode(value) AS v FROM event_messages
+),
+objects AS (
+  SELECT v FROM payloads WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+),
+fields AS (
+  SELECT json_extract_string(v, '$.event_type') AS event_type,
+         json_extract_string(v, '$.uid') AS uid,
+         json_extract_string(v, '$.item_id') AS item_id
+  FROM objects
+)
+SELECT uid, event_type || '_' || replace(replace(lower(item_id), ' ', '_'), '-', '_') AS key,
+       count(*)::BIGINT AS n
+FROM fields
+WHERE event_type IN ('buy', 'view') AND uid IS NOT NULL AND item_id IS NOT NULL
+GROUP BY ALL
+"""
