@@ -124,3 +124,36 @@ def rearchive_event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = log.where(F.col("offset") >= 100)
     write_archive(later, root, replace_only_written_days=True)
     return read_archive(spark, root)
+
+
+# DuckDB statements over a view named event_messages: message fields as text,
+# days from whole epoch seconds in UTC.
+_MESSAGE_FIELDS_SQL = """
+WITH payloads AS (
+  SELECT partition, "offset", decode(value) AS v FROM event_messages
+),
+objects AS (
+  SELECT partition, "offset",
+    try(json_extract_string(v, '$.event_type')) AS event_type,
+    try(json_extract_string(v, '$.timestamp')) AS ts
+  FROM payloads WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+),
+fields AS (
+  SELECT p.partition, p."offset", o.event_type, o.ts, o.partition IS NOT NULL AS is_object
+  FROM payloads p LEFT JOIN objects o ON p.partition = o.partition AND p."offset" = o."offset"
+),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(ts, '-?[0-9]+')
+    THEN strftime(make_timestamp((CAST(ts AS BIGINT) // 1000) * 1000000), '%Y%m%d') END AS day
+  FROM fields
+)
+"""
+
+EVENT_DATES_SQL = _MESSAGE_FIELDS_SQL + """
+SELECT partition, "offset", event_type, day AS date, day AS p_date FROM dated
+"""
+
+ARCHIVE_DAY_COUNTS_SQL = _MESSAGE_FIELDS_SQL + """
+SELECT event_type, day AS p_date, count(*)::BIGINT AS rows FROM dated
+WHERE is_object AND event_type IN ('buy', 'view') GROUP BY ALL
+"""

@@ -171,9 +171,9 @@ objects AS (
   SELECT v FROM payloads WHERE json_valid(v) AND json_type(v) = 'OBJECT'
 ),
 fields AS (
-  SELECT json_extract_string(v, '$.event_type') AS event_type,
-         json_extract_string(v, '$.uid') AS uid,
-         json_extract_string(v, '$.item_id') AS item_id
+  SELECT try(json_extract_string(v, '$.event_type')) AS event_type,
+         try(json_extract_string(v, '$.uid')) AS uid,
+         try(json_extract_string(v, '$.item_id')) AS item_id
   FROM objects
 )
 SELECT uid, event_type || '_' || replace(replace(lower(item_id), ' ', '_'), '-', '_') AS key,

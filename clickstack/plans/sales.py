@@ -82,10 +82,10 @@ WITH parsed AS (
   SELECT decode(value) AS v FROM event_messages
 ),
 fields AS (
-  SELECT json_extract_string(v, '$.event_type') AS event_type,
-         json_extract_string(v, '$.item_price') AS item_price,
-         json_extract_string(v, '$.uid') AS uid,
-         json_extract_string(v, '$.timestamp') AS ts
+  SELECT try(json_extract_string(v, '$.event_type')) AS event_type,
+         try(json_extract_string(v, '$.item_price')) AS item_price,
+         try(json_extract_string(v, '$.uid')) AS uid,
+         try(json_extract_string(v, '$.timestamp')) AS ts
   FROM parsed WHERE json_valid(v) AND json_type(v) = 'OBJECT'
 ),
 timed AS (

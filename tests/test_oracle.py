@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from clickstack.plans import features, mart, matrix, ratings, relevance, sales
+from clickstack.plans import events, features, mart, matrix, ratings, relevance, sales
 from conftest import as_bag
 
 TABLES = (
@@ -28,6 +28,8 @@ CASES = {
     "domain_category_conflicts": (mart.domain_category_conflicts, mart.DOMAIN_CATEGORY_CONFLICTS_SQL),
     "hourly_sales_batch": (sales.hourly_sales_batch, sales.HOURLY_SALES_BATCH_SQL),
     "user_items_long": (matrix.user_items_long, matrix.USER_ITEMS_LONG_SQL),
+    "event_dates": (events.event_dates, events.EVENT_DATES_SQL),
+    "archive_day_counts": (events.archive_day_counts, events.ARCHIVE_DAY_COUNTS_SQL),
     "flatten_visits": (features.flatten_visits, features.FLATTEN_VISITS_SQL),
     "hour_weekday_counts": (features.hour_weekday_counts, features.HOUR_WEEKDAY_COUNTS_SQL),
     "daypart_fractions": (features.daypart_fractions, features.DAYPART_FRACTIONS_SQL),
