@@ -26,6 +26,7 @@ CASES = {
     "top_relevant_domains": (relevance.top_relevant_domains, relevance.TOP_RELEVANT_DOMAINS_SQL),
     "age_bands": (mart.age_bands, mart.AGE_BANDS_SQL),
     "domain_category_conflicts": (mart.domain_category_conflicts, mart.DOMAIN_CATEGORY_CONFLICTS_SQL),
+    "shop_key_collisions": (mart.shop_key_collisions, mart.SHOP_KEY_COLLISIONS_SQL),
     "hourly_sales_batch": (sales.hourly_sales_batch, sales.HOURLY_SALES_BATCH_SQL),
     "user_items_long": (matrix.user_items_long, matrix.USER_ITEMS_LONG_SQL),
     "event_dates": (events.event_dates, events.EVENT_DATES_SQL),
