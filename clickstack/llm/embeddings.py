@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import connected_components, staged
+from clickstack.llm.staging import connected_components, lowest_reached, staged
 from clickstack.tables import load
 
 #: The cells are fitted to about this many vectors; every vector is then assigned.
@@ -81,17 +81,6 @@ def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return out
 
 
-def forest(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id that each of ``ids`` reaches over links between positions ``a`` and ``b``."""
-    low = ids.copy()
-    while True:
-        before = low.copy()
-        np.minimum.at(low, a, low[b])
-        np.minimum.at(low, b, low[a])
-        if (low == before).all():
-            return low
-
-
 def _compare(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         i, j = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
@@ -103,7 +92,7 @@ def _compare(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         a, b = np.nonzero(np.triu(alike, 1) if i == j else alike)
         b += cut
         n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        out = pd.DataFrame({"id": ids, "n": n.astype(np.int64), "low": forest(a, b, ids)})
+        out = pd.DataFrame({"id": ids, "n": n.astype(np.int64), "low": lowest_reached(a, b, ids)})
         return out[n > 0]
 
     return compare

@@ -7,9 +7,11 @@ so a document that looks further into its order (a longer prefix) may ask for
 more shared shingles before a pair is worth verifying. Every document chooses
 the m that makes its estimated work least.
 
-Equal shingle sets are one class from the start, and classes that are already
-connected are never compared again, so large groups of copies cost about as
-much as their number of members.
+Equal shingle sets are one class from the start. Classes that share many
+shingles with the same earlier ones form families, which are compared in blocks
+within tasks; only pairs of classes from different families become rows. So a
+large group of near copies gives a few links for each of its members, and not
+one row for each of its pairs.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import connected_components, staged
+from clickstack.llm.staging import connected_components, in_block_pairs, lowest_reached, staged
 from clickstack.llm.text import shingle_sets
 from clickstack.tables import load
 
@@ -31,6 +34,10 @@ BUCKETS = 1 << 16
 MOST_MATCHES = 8
 #: Work of verifying one pair, in entries of a shingle's document list.
 VERIFY_COST = 30.0
+#: Documents of a family in a block.
+BLOCK_DOCUMENTS = 512
+#: Shingles counted at a time when a block is compared.
+SHINGLE_COLUMNS = 4096
 
 
 def _shingle_load(texts: DataFrame, words: int) -> np.ndarray:
@@ -118,6 +125,51 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.mapInArrow(verify, "a long, b long")
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each set of ``right``."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    sides = []
+    for sets in (left, right):
+        row, values = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        at = np.searchsorted(common, values)
+        held = at < len(common)
+        held[held] = common[at[held]] == values[held]
+        order = np.argsort(at[held], kind="stable")
+        sides.append((row[held][order], at[held][order]))
+    for k in range(0, len(common), SHINGLE_COLUMNS):
+        width = min(SHINGLE_COLUMNS, len(common) - k)
+        tables = []
+        for sets, (row, at) in zip((left, right), sides, strict=True):
+            part = slice(*np.searchsorted(at, (k, k + width)))
+            table = np.zeros((len(sets), width), np.float32)
+            table[row[part], at[part] - k] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def _links_within(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect whatever is similar within each ``family`` of ids."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        i, j = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
+        rows = rows.sort_values(["block", "id"])
+        ids, sets = rows["id"].to_numpy(), list(shingle_sets(pa.array(rows["text"], pa.binary()), words))
+        cut = int((rows["block"] == i).sum()) if i < j else 0
+        left, right = (sets[:cut], sets[cut:]) if i < j else (sets, sets)
+        if not left or not right:
+            return pd.DataFrame({"a": [], "b": []})
+        shared = shared_counts(left, right)
+        union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - shared
+        a, b = np.nonzero((100 * shared >= percent * union) & (shared > 0))
+        low = lowest_reached(a, b + cut, ids)
+        return pd.DataFrame({"a": low, "b": ids})[low != ids]
+
+    pairs = in_block_pairs(members, "family", "id", BLOCK_DOCUMENTS).join(texts, "id")
+    return pairs.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -142,23 +194,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     fits = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
     enough = F.count("*") >= F.min("m")
+    # Each class joins the family of the earlier one that shares most shingles with it.
     stars = (
         postings.where("id <> first.id").selectExpr("first.id AS a", "id AS b", "least(m, first.m) AS m", "struct(n) AS x", "struct(first.n AS n) AS y")
-        .where(fits).groupBy("a", "b").agg(enough.alias("enough")).where("enough").select("a", "b")
+        .where(fits).groupBy("a", "b").agg(F.count("*").alias("shared"), enough.alias("enough")).where("enough")
+        .groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
     )
-    checked = staged(_similar(stars, texts, words, percent), "links")
-    known = staged(connected_components(checked, "a", "b"), "components")
+    families = staged(connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component_id").alias("family")), "families")
+    within = staged(_links_within(families, texts, words, percent), "links")
 
-    # What is left to compare: classes that share shingles but aren't connected yet.
-    placed = postings.drop("first").join(known.select(F.col("node").alias("id"), "component_id"), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = placed.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("shingle")
+    # What is left to compare: classes of different families that share enough shingles.
+    placed = postings.drop("first").join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    mixed = placed.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("shingle")
     placed = staged(placed.join(mixed, "shingle", "left_semi"), "placed")
     apart = (
-        placed.alias("x").join(placed.alias("y"), "shingle").where(f"x.component_id < y.component_id AND {fits}")
+        placed.alias("x").join(placed.alias("y"), "shingle").where(f"x.family < y.family AND {fits}")
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg((F.count("*") >= F.min(F.least("x.m", "y.m"))).alias("enough"))
-        .where("enough").select("a", "b").join(stars, ["a", "b"], "left_anti")
+        .where("enough").select("a", "b")
     )
-    links = checked.unionByName(_similar(apart, texts, words, percent)).unionByName(copies)
+    links = within.unionByName(_similar(apart, texts, words, percent)).unionByName(copies)
     found = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component_id")
     return rows.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")

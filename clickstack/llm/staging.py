@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,27 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         state = now
     roots = edges.select(F.col("to").alias("node"), F.col("to").alias("component_id")).distinct()
     return edges.select("node", F.col("to").alias("component_id")).unionByName(roots)
+
+
+def lowest_reached(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that each of ``ids`` reaches over links between the positions ``a`` and ``b``."""
+    low = ids.copy()
+    while True:
+        before = low.copy()
+        np.minimum.at(low, a, low[b])
+        np.minimum.at(low, b, low[a])
+        if (low == before).all():
+            return low
+
+
+def in_block_pairs(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """Deal each group's rows into blocks of about ``size`` and repeat them for every pair of blocks.
+
+    Adds ``block`` and the pair, ``i`` and ``j``; grouped by those and the
+    group, any two rows of a group meet in some task, and no task gets more
+    than two blocks.
+    """
+    blocks = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, group).withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumns({"i": F.least("block", "with"), "j": F.greatest("block", "with")}).drop("blocks", "with")
