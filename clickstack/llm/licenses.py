@@ -89,7 +89,7 @@ def sentence_ids(text: Column, known: DataFrame) -> Column:
     """Identifiers of the licence sentences in ``text``, in order."""
     lookup = F.create_map(*[F.lit(x) for row in known.collect() for x in row])
     sentences = F.split(F.regexp_replace(text, WRAPPED, " "), SENTENCE_END)
-    likely = F.filter(sentences, lambda s: s.rlike(CUES) | s.rlike("free software"))
+    likely = F.filter(sentences, lambda s: s.rlike(CUES))
     found = F.filter(F.transform(likely, lambda s: F.try_element_at(lookup, normalised(s))), lambda s: s.isNotNull())
     return F.when(text.rlike(CUES), found).otherwise(F.array().cast("array<string>"))
 
