@@ -15,10 +15,18 @@ SECONDS_PER_HOUR = 3600
 WEEKDAYS_FROM_MONDAY = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
+# First and last millisecond of the years 1 to 9999, whose dates can be written.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
+
+
 def epoch_seconds(epoch_ms: Column) -> Column:
-    """Epoch milliseconds cut to whole seconds (fraction dropped, toward zero)."""
+    """Epoch milliseconds cut to whole seconds (fraction dropped, toward zero).
+
+    A time outside the years 1 to 9999, such as one in microseconds, is NULL.
+    """
     ms = epoch_ms.cast("long")
-    return ((ms - ms % F.lit(1000)) / F.lit(1000)).cast("long")
+    seconds = ((ms - ms % F.lit(1000)) / F.lit(1000)).cast("long")
+    return F.when(ms.between(FIRST_MS, LAST_MS), seconds)
 
 
 def utc_days(seconds: Column) -> Column:

@@ -28,7 +28,7 @@ def host_pattern(schemes: str) -> str:
     the end; a ':' must be followed only by digits (the port) up to '/', '?',
     '#' or the end. No match means the URL has no readable host.
     """
-    return rf"^{schemes}://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)"
+    return rf"^{schemes}://(?:[^/?#@]*+@)?+([^/?#:]+)(?::[0-9]*)?(?:[/?#]|\z)"
 
 
 def percent_decode(url: Column) -> Column:

@@ -45,3 +45,16 @@ def event(event_type, uid, ms, item_id="Books-1", price=10, category="Books"):
         "uid": uid,
         "timestamp": ms,
     }
+
+
+def host_by_splitting(url: str | None, schemes: tuple[str, ...], any_case: bool = False) -> str | None:
+    """Host of an absolute URL, found by cutting the text step by step; None if there is none."""
+    scheme, mark, rest = (url or "").partition("://")
+    if not mark or (scheme.lower() if any_case else scheme) not in schemes:
+        return None
+    end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
+    authority = rest[:end]
+    if "@" in authority:
+        authority = authority[authority.index("@") + 1 :]
+    host, _, port = authority.partition(":")
+    return host if host and all(c in "0123456789" for c in port) else None

@@ -11,9 +11,9 @@ from urllib.parse import unquote_to_bytes
 from clickstack import tables
 from clickstack.plans import events, mart, matrix, relevance
 from clickstack.plans import features as feature_plans
+from helpers import host_by_splitting
 
 MALFORMED = re.compile(r"%(?![0-9A-Fa-f]{2})")
-WEB_HOST = re.compile(r"^https?://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)")
 
 
 def decode(url):
@@ -62,9 +62,8 @@ def test_flag_segment_visits(spark, sf01):
     for r in tables.load(spark, sf01, tables.CLICK_LOG).collect():
         if r["uid"] is None or r["url"] is None:
             continue
-        m = WEB_HOST.match(decode(r["url"]))
-        if m:
-            host = m.group(1)
+        host = host_by_splitting(decode(r["url"]), ("http", "https"))
+        if host:
             domain = host[4:] if host.startswith("www.") else host
             want[(r["uid"], domain, 1 if r["uid"] in members else 0)] += 1
     assert Counter(tuple(r) for r in relevance.flag_segment_visits(spark, sf01).collect()) == want

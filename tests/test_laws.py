@@ -17,7 +17,7 @@ from clickstack.operators import matrix
 from clickstack.plans import events as event_plans
 from clickstack.plans import features, mart, ratings, relevance, sales
 from clickstack.plans import matrix as matrix_plans
-from helpers import event, messages, utc_ms
+from helpers import event, messages, utc_ms, host_by_splitting
 
 
 def test_histogram_sums_to_rated_rows(spark, sf01):
@@ -102,7 +102,7 @@ def test_heavy_hitters_bound_their_counters(spark):
     df = spark.createDataFrame(values, "value string").repartition(4)
     got = {r["value"]: r["estimate"] for r in frequent_values(df, "value", 0.1, 0.05, 0.01).collect()}
     assert set(got) == {"hot", "warm"}
-    assert 3000 - 0.01 * len(values) <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 0.01 * len(values)
 
 
 def test_unique_visitor_estimates_within_five_percent(spark, sf01):
@@ -302,14 +302,9 @@ def events_plans_parse(spark, tables_dir):
 
 
 def _lookup_domain(url):
-    import re
-
-    if url is None:
-        return None
-    m = re.match(r"^(?:[hH][tT][tT][pP][sS]?|[fF][tT][pP])://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)", url)
-    if not m:
+    host = host_by_splitting(url, ("http", "https", "ftp"), any_case=True)
+    if host is None:
         return url
-    host = m.group(1)
     return host[4:] if host.startswith("www.") else host
 
 

@@ -6,9 +6,17 @@ from __future__ import annotations
 import pytest
 
 from clickstack.plans import events, features, mart, matrix, ratings, relevance, sales
+from clickstack.operators import matrix as matrix_operators
+from clickstack.operators.events import archive_rows
+from clickstack.plans.events import messages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
+
+def daily_snapshots(spark, tables_dir):
+    return matrix_operators.daily_snapshots(archive_rows(messages(spark, tables_dir)))
+
+
 PURE_QUERIES = [
     ratings.rating_histogram,
     ratings.rating_histogram_per_film,
@@ -24,7 +32,7 @@ PURE_QUERIES = [
     sales.hourly_unique_visitors_approx,
     matrix.user_items_long,
     matrix.union_aligned,
-    matrix.replay_user_items_daily,
+    daily_snapshots,
     features.web_user_features,
     features.user_domain_lists,
 ]
@@ -40,9 +48,9 @@ def test_no_python_evaluation(spark, sf001, query):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_heavy_hitters_use_one_arrow_pass(spark, sf001):
+def test_heavy_hitters_need_no_python(spark, sf001):
     text = plan_text(features.approx_domain_visit_counts(spark, sf001))
-    assert "MapInPandas" in text and "BatchEvalPython" not in text
+    assert not any(node in text for node in PYTHON_NODES)
 
 
 def test_click_log_scan_is_pruned_and_filtered(spark, sf001):

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from clickstack.functions.urls import log_domain, lookup_domain, percent_decode
+from helpers import host_by_splitting
 
 SCHEMES = ["http://", "https://", "HTTP://", "ftp://", "Https://", "", "http%3A%2F%2F", "mailto:"]
 HOST_CHARS = "abcxyz019.-_"
@@ -37,11 +38,6 @@ def py_decode(url):
     return unquote_to_bytes(url.replace("+", " ")).decode("utf-8", "replace")
 
 
-def py_host(url, schemes):
-    m = re.match(rf"^{schemes}://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(?:[/?#]|$)", url)
-    return m.group(1) if m else None
-
-
 def py_strip(host):
     return host[4:] if host is not None and host.startswith("www.") else host
 
@@ -61,6 +57,6 @@ def test_url_rules_match_plain_python(spark, batch):
         url = r["url"]
         dec = py_decode(url)
         assert r["decoded"] == dec, url
-        assert r["log"] == py_strip(py_host(dec, "https?")), url
-        lookup = py_strip(py_host(url, "(?i:https?|ftp)"))
+        assert r["log"] == py_strip(host_by_splitting(dec, ("http", "https"))), url
+        lookup = py_strip(host_by_splitting(url, ("http", "https", "ftp"), any_case=True))
         assert r["lookup"] == (lookup if lookup is not None else url), url
