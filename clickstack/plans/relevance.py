@@ -11,8 +11,8 @@ from clickstack.session import scratch_path
 from clickstack.sources.files import (
     CLICK_LOG_SCHEMA,
     read_click_log_tsv,
+    read_report_tsv,
     read_segment_json,
-    read_tsv,
 )
 from clickstack.sources.sinks import write_report_tsv
 
@@ -101,7 +101,7 @@ def run_domain_relevance(
     )
     report = relevance.relevance_report(relevance.relevance_scores(counts), n)
     write_report_tsv(report, output_path)
-    return read_tsv(spark, output_path, REPORT_SCHEMA)
+    return read_report_tsv(spark, output_path, REPORT_SCHEMA)
 
 
 def domain_relevance_job(

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 from clickstack.functions.events import EVENT_FIELDS
+from clickstack.sources.sinks import NULL_TEXT
 
 RATINGS_SCHEMA = StructType(
     [
@@ -52,6 +53,19 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
 
 
+def read_report_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A report file as written: white space, line breaks and empty texts are kept."""
+    return (
+        spark.read.schema(schema)
+        .option("sep", "\t")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_TEXT)
+        .csv(path)
+    )
+
+
 def read_ratings_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Film ratings: user id, film id, rating, epoch seconds."""
     return read_tsv(spark, path, RATINGS_SCHEMA)
