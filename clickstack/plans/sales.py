@@ -49,13 +49,14 @@ def sales_window_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored topic read as a stream of files (all present files in one batch)."""
+    """The stored topic read as a stream of files (all present files in one batch).
+
+    A stream source must be a folder or a pattern; as a pattern, the path
+    stands for a single file and for a folder of part files alike.
+    """
     schema = tables.load(spark, tables_dir, tables.EVENT_MESSAGES).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{tables.EVENT_MESSAGES}.parquet")
-        .parquet(tables_dir)
-    )
+    path = tables.table_path(tables_dir, tables.EVENT_MESSAGES)
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_sales_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
