@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Most keys a wide table may get, the same bound Spark puts on pivot values.
-MAX_WIDE_KEYS = 10000
-
 
 def quoted(name: str) -> str:
     """A column name quoted for Spark, so dots, spaces and backticks in
@@ -48,19 +45,9 @@ def nonzero_maps(long: DataFrame) -> DataFrame:
     )
 
 
-def distinct_keys(long: DataFrame, limit: int = MAX_WIDE_KEYS) -> list[str]:
-    """The sorted key set of a long table, for column lists of a wide table.
-
-    The key set is the column list, so it is small by construction; more
-    than ``limit`` keys is refused (use the long form instead).
-    """
-    keys = [
-        r["key"]
-        for r in long.where(F.col("key").isNotNull()).select("key").distinct().limit(limit + 1).collect()
-    ]
-    if len(keys) > limit:
-        raise ValueError(f"more than {limit} distinct keys; keep this table in long form")
-    return sorted(keys)
+def distinct_keys(long: DataFrame) -> list[str]:
+    """The sorted key set of a long table: the column list of its wide table."""
+    return sorted(r["key"] for r in long.where(F.col("key").isNotNull()).select("key").distinct().collect())
 
 
 def dense_map(counts: Column, keys: list[str]) -> Column:

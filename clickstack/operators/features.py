@@ -95,20 +95,31 @@ def vectors_from_pairs(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
     hits = pairs.join(F.broadcast(vocabulary.select("domain", "position")), "domain", "left")
     per_user = hits.groupBy("uid").agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "n")))
+        F.array_sort(
+            F.collect_list(
+                F.when(F.col("position").isNotNull(), F.struct("position", F.col("n").cast("int").alias("n")))
+            )
         ).alias("hits"),
         F.count("uid").alias("uid_rows"),
     )
-    vector = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
-        lambda i: F.coalesce(F.element_at(F.col("hits"), i), F.lit(0)).cast("int"),
+
+    def after(hit):
+        """The first position that a hit leaves open; 0 when there is no hit."""
+        return F.coalesce(hit["position"] + 1, F.lit(0))
+
+    # Zeros up to each hit, the hit, and zeros after the last one.
+    hits = F.col("hits")
+    runs = F.transform(
+        hits,
+        lambda hit, i: F.concat(
+            F.array_repeat(F.lit(0), hit["position"] - after(F.get(hits, i - 1))), F.array(hit["n"])
+        ),
     )
-    empty = F.array().cast("array<int>")
+    rest = F.array_repeat(F.lit(0), F.col("size") - after(F.get(hits, F.size(hits) - 1)))
     return (
         per_user.where(F.col("uid_rows") > 0)
         .withColumn("size", size)
-        .select("uid", F.when(F.col("size") > 0, vector).otherwise(empty).alias("domain_features"))
+        .select("uid", F.concat(F.flatten(runs), rest).alias("domain_features"))
     )
 
 

@@ -1,50 +1,9 @@
-"""Heavy hitters with bounded memory: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters however many distinct values it sees
-(Arrow batches are folded into the summary one at a time); summaries of all
-tasks are then added up with one small shuffle. A summed estimate
-undercounts a value by at most N / (k + 1), N being the number of counted
-rows (Agarwal et al., "Mergeable Summaries", PODS 2012).
-"""
+"""Heavy hitters with bounded memory, by Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
-# Ship the summary functions to Python workers by value, so executors need
-# only pandas, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "value string, estimate long"
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch["value"].dropna()
-            if values.empty:
-                continue
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(summary, k)
-        yield pd.DataFrame({"value": list(summary.index), "estimate": list(summary.values)})
-
-    return summarise
-
 
 def frequent_values(
     values: DataFrame, column: str, support: float, exclude_below: float, error: float
@@ -53,22 +12,22 @@ def frequent_values(
 
     With N counted rows: every value with count >= ``support`` * N is listed,
     no value with count < ``exclude_below`` * N is, and every estimate lies
-    within ``error`` * N below the true count. Needs
-    ``support - error > exclude_below``.
+    within ``error`` * N of the true count. Needs
+    ``support - error > exclude_below``. One pass over the rows gives both
+    the sketch, whose size depends on ``error`` only, and N.
     """
     if not support - error > exclude_below:
         raise ValueError("support - error must exceed exclude_below")
-    k = int(1.0 / error)
-    summaries = values.select(F.col(column).cast("string").alias("value")).mapInPandas(
-        _summaries(k), _SUMMARY_SCHEMA
+    tracked = int(10 / error)
+    listed = min(tracked, int(1 / exclude_below) + 1)
+    found = values.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {listed}, {tracked})").alias("top"), F.count(column).alias("total")
     )
-    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    # N is a plain JVM count over the same input, so the Python summaries
-    # run once.
-    total = values.agg(F.count(column)).scalar()
-    # Any cut between the lowest estimate of a supported value and the
-    # exclusion share separates the two; take the middle.
-    cut = (support - error + exclude_below) / 2
-    return merged.where(F.col("estimate") >= total * F.lit(cut)).select(
-        F.col("value").alias(column), F.col("estimate").cast("long").alias("estimate")
+    # Any cut between the share of a supported value and the exclusion share
+    # separates the two; take the middle.
+    cut = (support + exclude_below) / 2
+    return (
+        found.select("total", F.explode("top").alias("hit"))
+        .where(F.col("hit.count") >= F.col("total") * F.lit(cut))
+        .select(F.col("hit.item").alias(column), F.col("hit.count").cast("long").alias("estimate"))
     )

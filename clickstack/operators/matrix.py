@@ -68,10 +68,7 @@ def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:
     users = long.where(F.col("uid").isNotNull())
     if not keys:
         return users.select("uid").distinct()
-    pivoted = users.groupBy("uid").pivot("key", keys).agg(F.sum("n"))
-    return pivoted.select(
-        "uid", *[F.coalesce(F.col(cnt.quoted(k)), F.lit(0)).cast("long").alias(k) for k in keys]
-    )
+    return users.groupBy("uid").pivot("key", keys).agg(F.sum("n")).na.fill(0)
 
 
 def merged_columns(base_columns: list[str], new_keys: list[str]) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickstack import tables
 from clickstack.functions.events import EVENT_FIELDS
 from clickstack.operators import events
-from clickstack.session import kept, scratch_path, use_utc
+from clickstack.session import scratch_path, use_utc
 from clickstack.sources.files import read_event_archive
 from clickstack.sources.sinks import write_partitioned_json
 from clickstack.sources.stores import read_kafka_batch, slice_from_offsets
@@ -58,16 +57,19 @@ def write_archive(log_slice: DataFrame, root: str, replace_only_written_days: bo
 
     By default each run replaces every earlier day of both trees; with
     ``replace_only_written_days`` only the days of this slice are replaced.
-    The parsed slice is kept (memory, then disk) for the two writes, so the
-    log is read once and both trees see the same messages.
+    The parsed slice is staged once in shared storage for the two writes, so
+    the log is read once and both trees see the same messages.
     """
-    with kept(events.archive_rows(log_slice)) as rows:
-        for event_type in events.ARCHIVED_TYPES:
-            write_partitioned_json(
-                rows.where(F.col("event_type") == event_type),
-                f"{root.rstrip('/')}/{event_type}",
-                replace_only_written_days,
-            )
+    spark, path = log_slice.sparkSession, scratch_path(log_slice.sparkSession, "archive-slice")
+    parsed = events.archive_rows(log_slice)
+    parsed.write.parquet(path)
+    rows = spark.read.schema(parsed.schema).parquet(path)
+    for event_type in events.ARCHIVED_TYPES:
+        write_partitioned_json(
+            rows.where(F.col("event_type") == event_type),
+            f"{root.rstrip('/')}/{event_type}",
+            replace_only_written_days,
+        )
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -82,9 +84,9 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def archive_days(spark: SparkSession, root: str, event_type: str) -> list[str]:
     """Days present in one archive tree, from its folder names (no data is
     read); rows without a day are not listed."""
-    files = read_event_archive(spark, f"{root.rstrip('/')}/{event_type}").inputFiles()
-    days = {m.group(1) for f in files for m in [re.search(r"/p_date=([0-9]{8})/", f)] if m}
-    return sorted(days)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root.rstrip('/')}/{event_type}")
+    day = F.regexp_extract("path", r"/p_date=([0-9]{8})/", 1).alias("day")
+    return sorted(r["day"] for r in files.select(day).distinct().collect() if r["day"])
 
 
 def archive_snapshot_name(spark: SparkSession, root: str) -> str:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickstack import tables
 from clickstack.operators import counts as cnt
-from clickstack.operators import features, heavy_hitters, matrix, weblogs
-from clickstack.plans.events import archive_snapshot_name, messages, read_archive, write_archive
-from clickstack.plans.matrix import merged_matrix
-from clickstack.session import kept, scratch_path
+from clickstack.operators import features, heavy_hitters, weblogs
+from clickstack.plans.matrix import updated_snapshot
+from clickstack.session import scratch_path
 from clickstack.sources.files import read_weblogs_json
-from clickstack.sources.sinks import write_parquet, write_snapshot
+from clickstack.sources.sinks import write_parquet
 
 # Heavy-hitter domains: listed from a 0.1% share of visits, never below 0.05%,
 # counts within 0.01% of all visits.
@@ -128,13 +127,7 @@ def features_after_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain: archive the topic, add it to the stored matrix as a new
     snapshot, then write the features of the updated matrix."""
     work = scratch_path(spark, "features-after-update")
-    write_archive(messages(spark, tables_dir), f"{work}/archive")
-    date = archive_snapshot_name(spark, f"{work}/archive")
-    archived = read_archive(spark, f"{work}/archive")
-    base = tables.load(spark, tables_dir, tables.USER_ITEMS_BASE)
-    with kept(matrix.user_item_counts(archived)) as new_long:
-        path = write_snapshot(merged_matrix(base, new_long), f"{work}/matrix", date)
-    snapshot = spark.read.parquet(path)
+    snapshot = updated_snapshot(spark, tables_dir, work)
     written = run_user_features(
         spark, tables.load(spark, tables_dir, tables.WEBLOGS), snapshot, f"{work}/features"
     )

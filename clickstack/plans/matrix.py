@@ -13,6 +13,10 @@ from clickstack.sources.files import read_latest_snapshot
 from clickstack.sources.sinks import snapshot_path, write_snapshot
 
 
+# Day of a stored snapshot that every archived event comes after.
+BEFORE_ALL_EVENTS = "00010101"
+
+
 def _archived(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.archive_rows(messages(spark, tables_dir))
 
@@ -61,17 +65,13 @@ def write_updated_snapshot(
 ) -> str:
     """Add archived events to the latest snapshot and write the sum.
 
-    When the new snapshot's day is the base snapshot's own, the merged table
-    is first checkpointed to the shared checkpoint folder, so overwriting the
-    base no longer depends on reading it.
+    The new snapshot may have the base snapshot's own day: it takes the base's
+    place only once it is complete.
     """
-    base_date, base = read_latest_snapshot(spark, matrix_root)
+    _, base = read_latest_snapshot(spark, matrix_root)
     date = date or matrix.snapshot_name(archived)
     with kept(matrix.user_item_counts(archived)) as new_long:
-        merged = merged_matrix(base, new_long)
-        if date == base_date:
-            merged = merged.checkpoint(eager=True)
-        write_snapshot(merged, matrix_root, date)
+        write_snapshot(merged_matrix(base, new_long), matrix_root, date)
     return date
 
 
@@ -122,13 +122,16 @@ def build_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the topic, add it to the stored base snapshot and read the new
     snapshot back."""
-    work = scratch_path(spark, "update-user-items")
+    return nonzero_counts(updated_snapshot(spark, tables_dir, scratch_path(spark, "update-user-items")))
+
+
+def updated_snapshot(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Store the base table as the first snapshot under ``work``, archive the
+    topic there and run the update job on both; returns the new snapshot."""
+    write_snapshot(_base(spark, tables_dir), f"{work}/matrix", BEFORE_ALL_EVENTS)
     write_archive(messages(spark, tables_dir), f"{work}/archive")
-    date = archive_snapshot_name(spark, f"{work}/archive")
-    archived = read_archive(spark, f"{work}/archive")
-    with kept(matrix.user_item_counts(archived)) as new_long:
-        path = write_snapshot(merged_matrix(_base(spark, tables_dir), new_long), f"{work}/matrix", date)
-    return nonzero_counts(spark.read.parquet(path))
+    date = update_snapshot(spark, f"{work}/archive", f"{work}/matrix")
+    return spark.read.parquet(snapshot_path(f"{work}/matrix", date))
 
 
 def replay_daily(spark: SparkSession, archive_root: str, matrix_root: str) -> list[str]:
@@ -143,17 +146,23 @@ def replay_daily(spark: SparkSession, archive_root: str, matrix_root: str) -> li
     for i, day in enumerate(days):
         todays = archived.where(F.col("p_date") == day)
         if i == 0:
-            write_first_snapshot(todays, matrix_root)
+            write_first_snapshot(todays, matrix_root, day)
         else:
-            write_updated_snapshot(spark, todays, matrix_root)
+            write_updated_snapshot(spark, todays, matrix_root, day)
     return days
 
 
 def replay_user_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every daily snapshot of a day-by-day replay of the archived events, as
-    ``snapshot_date, uid, counts``; ``replay_daily`` writes the same
-    snapshots one dated folder at a time."""
-    return matrix.daily_snapshots(_archived(spark, tables_dir))
+    """Archive the topic, write one dated snapshot per archived day, each an
+    update of the latest one before it, and read all of them back as
+    ``snapshot_date, uid, counts``."""
+    work = scratch_path(spark, "replay-user-items")
+    write_archive(messages(spark, tables_dir), f"{work}/archive")
+    found = matrix.daily_snapshots(_archived(spark, tables_dir).limit(0))
+    for day in replay_daily(spark, f"{work}/archive", f"{work}/matrix"):
+        snapshot = nonzero_counts(spark.read.parquet(snapshot_path(f"{work}/matrix", day)))
+        found = found.unionByName(snapshot.select(F.lit(day).alias("snapshot_date"), "uid", "counts"))
+    return found
 
 
 def user_items_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
