@@ -102,7 +102,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Names of the ``yyyyMMdd`` snapshot folders under a matrix root.
+    """Names of the snapshot folders under a matrix root: ``yyyyMMdd`` dates that exist.
 
     The listing runs as a Spark file scan of the Parquet parts (their bytes
     are never read), so it works the same on any Hadoop file system.
@@ -114,7 +114,8 @@ def snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
         .select("path")
     )
     folder = F.regexp_extract("path", r"/([0-9]{8})/[^/]+$", 1)
-    return parts.select(folder.alias("snapshot")).where(F.col("snapshot") != "").distinct()
+    names = parts.select(folder.alias("snapshot")).distinct()
+    return names.where(F.try_to_timestamp("snapshot", F.lit("yyyyMMdd")).isNotNull())
 
 
 def latest_snapshot_date(spark: SparkSession, root: str) -> str:
