@@ -30,7 +30,7 @@ from clickstack.tables import load
 #: How the public tokenizers with these rank files cut a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded matches, states and pairs of neighbours that each Python worker keeps at most.
-CACHED_MATCHES, CACHED_STATES, CACHED_PAIRS = 300_000, 150_000, 300_000
+CACHED_MATCHES, CACHED_STATES, CACHED_PAIRS = 500_000, 500_000, 600_000
 #: Tokens decoded at a time.
 DECODE_TOKENS = 1 << 16
 
