@@ -201,7 +201,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
     )
     families = staged(connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component_id").alias("family")), "families")
-    within = staged(_links_within(families, texts, words, percent), "links")
 
     # What is left to compare: classes of different families that share enough shingles.
     placed = postings.drop("first").join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
@@ -212,7 +211,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg((F.count("*") >= F.min(F.least("x.m", "y.m"))).alias("enough"))
         .where("enough").select("a", "b")
     )
-    links = within.unionByName(_similar(apart, texts, words, percent)).unionByName(copies)
+    apart = staged(apart, "apart")
+
+    # Whole texts are dealt out once, to keep those that some comparison needs.
+    needed = families.select("id").unionByName(apart.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
+    compared = staged(texts.join(needed, "id", "left_semi"), "compared")
+    links = _links_within(families, compared, words, percent).unionByName(_similar(apart, compared, words, percent)).unionByName(copies)
     found = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component_id")
     return rows.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
