@@ -97,6 +97,18 @@ def test_repeated_passages(spark):
     assert left[3].startswith(" ".join(texts[3][:35])) and left[2] == " ".join(texts[2])
 
 
+def test_passage_of_common_sentences_is_found(spark, monkeypatch):
+    draw = random.Random(4)
+    common = [sentence(draw, 15) for _ in range(4)]
+    texts = [sentence(draw, 30) + common[k % 4] + sentence(draw, 30) for k in range(120)]
+    texts += [sentence(draw, 20) + sum(common, []) + sentence(draw, 20) for _ in range(2)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(passages, "BUCKETS", 16)
+    found = passages.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(121, 120)}
+    assert any(r["start_word"] <= 20 and r["end_word"] >= 80 for r in found)
+
+
 def test_boilerplate_lines(spark):
     rows = [(k, f"menu\nown line {k}\n\nmenu \nend", "a") for k in range(40)] + [(100 + k, f"menu\nother {k}", "b") for k in range(5)]
     rows += [(200 + k, "the same page", "a") for k in range(30)] + [(300, None, "a"), (301, "menu", None)]
