@@ -109,6 +109,22 @@ def test_passage_of_common_sentences_is_found(spark, monkeypatch):
     assert any(r["start_word"] <= 20 and r["end_word"] >= 80 for r in found)
 
 
+def test_short_passages_with_many_changed_words_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUCKETS", 16)
+    draw = random.Random(8)
+    texts = []
+    for k in range(150):
+        base = sentence(draw, 60)
+        changed = [range(5, 60, 6), draw.sample(range(2, 58), 6), draw.sample(range(2, 58), 9)][k % 3]
+        near = [f"new{n}" if n in changed else w for n, w in enumerate(base)]
+        texts += [sentence(draw, 30) + w + sentence(draw, 30) for w in (base, near)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["source_id"]) for r in passages.repeated_passages(docs).collect()}
+    assert found <= {(k + 1, k) for k in range(0, 300, 2)}
+    for kind in range(3):
+        assert sum((2 * k + 1, 2 * k) in found for k in range(kind, 150, 3)) >= 48
+
+
 def test_boilerplate_lines(spark):
     rows = [(k, f"menu\nown line {k}\n\nmenu \nend", "a") for k in range(40)] + [(100 + k, f"menu\nother {k}", "b") for k in range(5)]
     rows += [(200 + k, "the same page", "a") for k in range(30)] + [(300, None, "a"), (301, "menu", None)]
