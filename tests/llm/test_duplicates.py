@@ -158,6 +158,28 @@ def test_search_equals_scoring_everything(spark, monkeypatch):
         assert found.get(query, []) == [(k, round(s, 8)) for k, s in best]
 
 
+def test_whole_documents_as_queries(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 30)
+    draw = random.Random(7)
+    common = [f"common{n}" for n in range(60)]
+    texts = [draw.sample(common, 40) + [f"odd{draw.randint(0, 60)}" for _ in range(30)] for _ in range(100)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(search, "load", lambda _, tables, name: tables[name])
+    found = {}
+    for r in search.similar_documents(spark, {"documents": docs}).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["doc_id"], round(r["score"], 8)))
+    assert sorted(found) == list(range(0, 100, 20))
+    for query, got in found.items():
+        scores = {k: 0.0 for k in range(100) if k != query}
+        for word in set(texts[query]):
+            df = sum(word in w for w in texts)
+            for k in scores:
+                tf = texts[k].count(word)
+                scores[k] += math.log(1 + (100 - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2)
+        best = sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:10]
+        assert got == [(k, round(s, 8)) for k, s in best]
+
+
 def test_licenses(spark):
     notice = licenses.SENTENCES
     bsd = ". ".join(notice[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
