@@ -125,6 +125,17 @@ def test_short_passages_with_many_changed_words_are_found(spark, monkeypatch):
         assert sum((2 * k + 1, 2 * k) in found for k in range(kind, 150, 3)) >= 48
 
 
+def test_every_copy_of_a_passage_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUCKETS", 16)
+    draw = random.Random(2)
+    shared, own = sentence(draw, 70), [sentence(draw, 40) for _ in range(3)]
+    texts = [own[0] + shared, shared + own[1] + shared + own[2] + shared]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r["start_word"], r["end_word"]) for r in passages.repeated_passages(docs).collect()) == [(0, 70), (110, 180), (220, 290)]
+    left = {r["doc_id"]: r["text"].split() for r in passages.drop_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: own[1] + own[2]}
+
+
 def test_boilerplate_lines(spark):
     rows = [(k, f"menu\nown line {k}\n\nmenu \nend", "a") for k in range(40)] + [(100 + k, f"menu\nother {k}", "b") for k in range(5)]
     rows += [(200 + k, "the same page", "a") for k in range(30)] + [(300, None, "a"), (301, "menu", None)]
