@@ -8,6 +8,8 @@ up, so that longer licences go before those that they contain.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ SENTENCES = {
     "gpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    "lgpl-2-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "cc0-dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "unlicense-free": "This is free and unencumbered software released into the public domain",
     "mpl-2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-named": "Licensed under CC BY 4.0",
     "cc-by-sa-named": "Licensed under CC BY-SA 4.0",
@@ -63,6 +70,11 @@ RULES = [
     ("GPL-3.0-only", ["gpl-3-only"]),
     ("GPL-3.0-only", ["gpl-3-named"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
+    ("Unlicense", ["unlicense-free"]),
     ("MPL-2.0", ["mpl-2-terms"]),
     ("CC-BY-4.0", ["cc-by-named"]),
     ("CC-BY-4.0", ["cc-by-work"]),
@@ -73,12 +85,32 @@ RULES = [
 ]
 
 #: Every known sentence has one of these; texts without them aren't taken apart.
-CUES = "(?i)licen[sc]e|copyright|permission|warrant|redistribut"
+CUES = "(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain"
 #: A line that goes on in the next one, with the comment marks between them.
-WRAPPED = r"(?<![.;:!?\s])[ \t]*\r?\n[\s*#/;-]*(?=[a-z(\"])"
+WRAPPED = (
+    r"(?<![.;:!?\s])[ \t]*\r?\n[\s*#/;-]*(?=[a-z(\"])"
+    r"|(?<=,|\b(?:of|the|or|and|to|by|under|GNU|General|Public|Lesser|Affero|Free|Free Software|Mozilla|Apache))[ \t]*\r?\n[ \t*#/;-]*(?=[A-Z])"
+    r"|(?<=[A-Z]{2})[ \t]*\r?\n[ \t*#/;-]*(?=[A-Z]{2})"
+)
 #: Where sentences end: at a line's end or after a closing mark and a space.
 SENTENCE_END = r"\r?\n|(?<=[.;:!?])\s+"
 
+#: A line that names licences by their SPDX identifiers.
+SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+
+
+def sentence_parts() -> tuple[dict[str, str], dict[str, list[str]]]:
+    """Known sentences cut where texts are: each part's identifier, and the identifiers that make up each sentence.
+
+    Parts without a cue are left out, as they are in texts.
+    """
+    parts: dict[str, str] = {}
+    made = {}
+    for name, sentence in SENTENCES.items():
+        cut = [part for part in re.split(SENTENCE_END, sentence) if re.search(CUES, part)]
+        made[name] = [parts.setdefault(part, name if len(cut) == 1 else f"{name}-{n}") for n, part in enumerate(cut, 1)]
+    return parts, made
+
 
 def normalised(sentence: Column) -> Column:
     """Lower-case letters and digits with single spaces between them."""
@@ -96,7 +128,8 @@ def sentence_ids(text: Column, known: DataFrame) -> Column:
 
 def matched_licenses(ids: Column) -> Column:
     """Licences whose rules match the identifiers, each once, in the order of the rules."""
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("run")) for name, ids in RULES])
+    made = sentence_parts()[1]
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{part}>" for s in ids for part in made[s])).alias("run")) for name, ids in RULES])
     runs = F.array_join(F.transform(ids, lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "")
     start = F.struct(runs.alias("left"), F.array().cast("array<string>").alias("names"))
 
@@ -116,10 +149,12 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     A text without licence sentences, or a null text, gets empty lists, and so
     does one whose sentences match no rule get an empty list of licences.
     """
-    table = docs.sparkSession.createDataFrame(list(SENTENCES.items()), "id string, sentence string")
+    table = docs.sparkSession.createDataFrame(list(sentence_parts()[0].items()), "sentence string, id string")
     known = table.select(normalised(F.col("sentence")), "id")
     ids = F.coalesce(sentence_ids(F.col(text_column), known), F.array().cast("array<string>"))
-    return docs.withColumn("license_sentences", ids).withColumn("licenses", matched_licenses(F.col("license_sentences")))
+    lines = F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(SPDX), 1)
+    named = F.filter(F.flatten(F.transform(lines, lambda x: F.split(x, r"[\s()]+"))), lambda x: ~x.isin("", "AND", "OR", "WITH", "-", "--"))
+    return docs.withColumn("license_sentences", ids).withColumn("licenses", F.array_distinct(F.concat(matched_licenses(F.col("license_sentences")), named)))
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

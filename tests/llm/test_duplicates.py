@@ -209,3 +209,24 @@ def test_licenses(spark):
     assert found == {k: names for k, (_, names) in enumerate(rows)}
     cue = spark.createDataFrame(list(notice.items()), "id string, sentence string").where(~F.col("sentence").rlike(licenses.CUES))
     assert cue.count() == 0
+
+
+def test_usual_notices_with_their_line_breaks(spark):
+    gnu = "    This {} is free software{} you can redistribute it and/or modify\n    it under the terms of the GNU {}General Public License as published by\n    the Free Software Foundation{} either version {} of the License, or\n    (at your option) any later version.\n"
+    rows = {
+        "GPL-3.0-or-later": gnu.format("program", ":", "", ",", "3"),
+        "GPL-2.0-or-later": gnu.format("program", ";", "", ";", "2"),
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser ", ";", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", ":", "Affero ", ",", "3"),
+        "GPL-3.0-only": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, version 3.\n",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n",
+        "BSD-2-Clause": "// SPDX-License-Identifier: BSD-2-Clause\nint x;",
+    }
+    docs = spark.createDataFrame(list(rows.items()), "name string, text string")
+    assert {r["name"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()} == {name: [name] for name in rows}
+    for name, parts in licenses.RULES:
+        text = ". ".join(licenses.SENTENCES[p] for p in parts) + "."
+        rows[text] = name
+    docs = spark.createDataFrame([(name, text) for text, name in list(rows.items())[8:]], "name string, text string")
+    assert all(r["licenses"] == [r["name"]] for r in licenses.scan_licenses(docs).collect())
