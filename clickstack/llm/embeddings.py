@@ -98,7 +98,7 @@ def _compare(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
-def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", least: float = 0.95, reach: float = 0.12) -> DataFrame:
+def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", least: float = 0.95, reach: float | None = None) -> DataFrame:
     """Count each vector's links (cosine of ``least`` or more) and find its connected component.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked
@@ -108,11 +108,10 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     shorter vectors count as filled up with zeros.
 
     ``reach`` is how far beyond its cell's border a vector is compared. Two
-    linked vectors differ by at most ``sqrt(2 - 2 * least)``, so that value
-    finds every pair; the default is three standard deviations of the part of
-    such a difference that crosses a border in 64 dimensions, and finds all but
-    about one in a thousand of the pairs that are just similar enough.
+    linked vectors differ by at most ``sqrt(2 - 2 * least)``, so that value, the
+    default, finds every pair.
     """
+    reach = float(np.sqrt(2 - 2 * least)) if reach is None else reach
     vector = F.col("vector")
     sound = F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))

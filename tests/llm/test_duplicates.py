@@ -72,7 +72,7 @@ def test_embedding_links(spark, monkeypatch):
     found = {r["vec_id"]: r[1:] for r in embeddings.link_vectors(rows, reach=exact).collect()}
     assert found == {k: (int(linked[k].sum()), low[k], low[k] == k) for k in low} | {k: (0, k, True) for k, _ in odd}
     usual = embeddings.link_vectors(rows).agg(F.sum("n_links")).first()[0]
-    assert usual >= 0.9 * linked.sum()
+    assert usual == linked.sum()
     assert embeddings.link_vectors(rows.limit(0)).count() == 0
 
 
@@ -230,3 +230,12 @@ def test_usual_notices_with_their_line_breaks(spark):
         rows[text] = name
     docs = spark.createDataFrame([(name, text) for text, name in list(rows.items())[8:]], "name string, text string")
     assert all(r["licenses"] == [r["name"]] for r in licenses.scan_licenses(docs).collect())
+
+
+def test_links_across_borders_in_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
+    angles = np.random.default_rng(1).uniform(0, 2 * np.pi, 200)
+    vectors = np.stack((np.cos(angles), np.sin(angles)), axis=1)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    want = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert {r["vec_id"]: r["n_links"] for r in embeddings.link_vectors(rows).collect()} == dict(enumerate(want.tolist()))
