@@ -3,9 +3,11 @@
 The folder holds, below the path you name:
 
 * ``ids/*.ids``: the ids of many documents one after another, as little-endian
-  unsigned 32-bit integers, and beside each file ``*.ends``: how many ids of the
-  file lie up to the end of each document, as little-endian 64-bit integers;
-* ``shards``: a Parquet table that names these files, in the order of the keys;
+  unsigned integers of 16 bits, or 32 if the tokenizer has more than 65,536 ids,
+  and beside each file ``*.ends``: how many ids of the file lie up to the end of
+  each document, as little-endian 64-bit integers;
+* ``shards``: a Parquet table that names these files, in the order of the keys,
+  with the bytes per id (``width``);
 * ``keys/*.npz`` and the Parquet table ``parts`` that names them: the index. A
   key's hash picks the part; there a minimal perfect hash gives the key a place
   of its own among exactly as many places as keys. The place holds a
@@ -122,17 +124,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, id_
         files, top = storage(f"{folder}/ids")
         files.create_dir(top, recursive=True)
         encoder, end, number, ends = _encoder(tokenizer), np.array([END_ID], "<u4").tobytes(), 0, [np.zeros(0, "<i8")]
+        width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         with files.open_output_stream(f"{top}/{name}.ids") as out:
             for batch in batches:
                 lengths = []
                 for ids in encoder.encode(batch.column(1)):
-                    out.write(ids + end)
+                    out.write(np.frombuffer(ids + end, "<u4").astype(f"<u{width}").tobytes())
                     lengths.append(len(ids) // 4 + 1)
                 ends.append(np.array(lengths, "<i8"))
                 rows = len(lengths)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard] * rows, pa.int32()), pa.array([name] * rows), pa.array(range(number, number + rows), pa.int64()), batch.column(0), pa.array(lengths, pa.int64())],
-                    ["shard", "file", "number", "key", "length"],
+                    [pa.array([shard] * rows, pa.int32()), pa.array([name] * rows), pa.array([width] * rows, pa.int32()), pa.array(range(number, number + rows), pa.int64()), batch.column(0), pa.array(lengths, pa.int64())],
+                    ["shard", "file", "width", "number", "key", "length"],
                 )
                 number += rows
         with files.open_output_stream(f"{top}/{name}.ends") as out:
@@ -140,17 +143,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, id_
 
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text_column).cast("binary").alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
-    written = staged(ordered.mapInArrow(write, "shard int, file string, number long, key long, length long"), "token-documents")
+    written = staged(ordered.mapInArrow(write, "shard int, file string, width int, number long, key long, length long"), "token-documents")
 
-    shards = written.groupBy("shard", "file").agg(F.min("key").alias("first_key"), F.count("*").alias("documents"), F.sum("length").alias("tokens"))
+    shards = written.groupBy("shard", "file", "width").agg(F.min("key").alias("first_key"), F.count("*").alias("documents"), F.sum("length").alias("tokens"))
     before, table = 0, []
     for row in sorted(shards.collect(), key=lambda r: r["first_key"]):  # one row per file
         table.append((*row, before))
         before += row["tokens"]
     spark = docs.sparkSession
-    spark.createDataFrame(table, "shard int, file string, first_key long, documents long, tokens long, start long").coalesce(1).write.parquet(f"{folder}/shards")
+    spark.createDataFrame(table, "shard int, file string, width int, first_key long, documents long, tokens long, start long").coalesce(1).write.parquet(f"{folder}/shards")
 
-    parts = max(1, -(-sum(row[3] for row in table) // PART_KEYS))
+    parts = max(1, -(-sum(row[4] for row in table) // PART_KEYS))
     places = written.groupBy("key", "shard").agg(F.min("number").alias("number"), F.count("*").alias("rows"))
     _index_parts(places, folder, parts).write.parquet(f"{folder}/parts")
 
@@ -229,7 +232,7 @@ def find_tokens(keys: DataFrame, folder: str, id_column: str = "doc_id") -> Data
 
 
 def read_tokens(keys: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
-    """The stored documents of the given keys: ``start`` (ids of all documents before), ``n_tokens`` and ``ids``.
+    """The stored documents of the given keys: ``start`` (ids of all documents before), ``n_tokens`` and ``ids``, little-endian 32-bit integers.
 
     Repeated keys are looked up once. A key that several rows were stored under gives them all.
     """
@@ -239,7 +242,7 @@ def read_tokens(keys: DataFrame, folder: str, id_column: str = "doc_id") -> Data
         name, ends, held = None, None, None
         for batch in batches:
             out, size = [], 0
-            for key, file, base, number, rows in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for key, file, width, base, number, rows in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if file != name:
                     if held:
                         held.close()
@@ -248,8 +251,8 @@ def read_tokens(keys: DataFrame, folder: str, id_column: str = "doc_id") -> Data
                     name, held = file, io.BufferedReader(files.open_input_file(f"{top}/{file}.ids"), 1 << 20)
                 for k in range(number, number + rows):
                     start = int(ends[k - 1]) if k else 0
-                    held.seek(4 * start)
-                    ids = held.read(4 * (int(ends[k]) - start))
+                    held.seek(width * start)
+                    ids = np.frombuffer(held.read(width * (int(ends[k]) - start)), f"<u{width}").astype("<u4").tobytes()
                     out.append((key, base + start, len(ids) // 4, ids))
                     size += len(ids)
                     if size > BLOCK_BYTES:
@@ -257,9 +260,9 @@ def read_tokens(keys: DataFrame, folder: str, id_column: str = "doc_id") -> Data
                         out, size = [], 0
             yield _documents(out)
 
-    shards = keys.sparkSession.read.schema("shard int, file string, start long").parquet(f"{folder}/shards")
+    shards = keys.sparkSession.read.schema("shard int, file string, width int, start long").parquet(f"{folder}/shards")
     found = find_tokens(keys.select(id_column).distinct(), folder, id_column)
-    dealt = found.join(shards, "shard").select("key", "file", "start", "number", "rows")
+    dealt = found.join(shards, "shard").select("key", "file", "width", "start", "number", "rows")
     ids = dealt.repartition("file").sortWithinPartitions("file", "number").mapInArrow(read, "key long, start long, n_tokens long, ids binary")
     return ids.select(F.when(F.col("key") != NO_KEY, F.col("key")).alias(id_column), "start", "n_tokens", "ids")
 
