@@ -78,3 +78,14 @@ def cluster_settings(shuffle_partitions: int, checkpoint_dir: str) -> dict[str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 * 1024 * 1024),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     }
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it from there.
+
+    For a table that later steps read several times: its work isn't repeated,
+    and what is stored outlives the executors that made it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

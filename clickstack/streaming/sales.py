@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from clickstack.functions.events import EVENT_FIELDS
 from clickstack.operators.events import (
     WINDOW,
     sales_aggregates,
@@ -63,6 +64,17 @@ def hourly_sales_updates(messages: DataFrame) -> DataFrame:
     return sales_report(windowed)
 
 
+def replay_free_sales(messages: DataFrame) -> DataFrame:
+    """Hourly figures in which a message that comes again counts once; each hour is sent when it closes.
+
+    A repeated message has the fields of the first one, its time among them, so
+    it is either dropped as known or, after the watermark, as late. What is
+    remembered of messages is thus forgotten with their hours.
+    """
+    first = timed_events(messages).withWatermark("event_time", WATERMARK).dropDuplicatesWithinWatermark(list(EVENT_FIELDS))
+    return sales_report(first.groupBy(F.window("event_time", WINDOW)).agg(*sales_aggregates()))
+
+
 def encode_messages(report: DataFrame, topic: str | None = None) -> DataFrame:
     """``start_ts`` and the JSON ``value`` of each row (NULL fields omitted),
     plus ``topic`` when given, the columns a Kafka sink takes."""
