@@ -109,6 +109,29 @@ def test_passage_of_common_sentences_is_found(spark, monkeypatch):
     assert any(r["start_word"] <= 20 and r["end_word"] >= 80 for r in found)
 
 
+@pytest.mark.parametrize("holders", [3, 10, 30, 300])
+def test_common_sentences_hide_no_changed_passage(spark, monkeypatch, holders):
+    monkeypatch.setattr(passages, "BUCKETS", 16)
+    draw = random.Random(holders)
+    common = [sentence(draw, 15) for _ in range(4)]
+    changed = [w if n else "new" + w for s in common for n, w in enumerate(s)]
+    texts = [sentence(draw, 20) + sum(common, []) + sentence(draw, 20)]
+    texts += [sentence(draw, 30) + common[k % 4] + sentence(draw, 30) for k in range(4 * holders)]
+    texts += [sentence(draw, 20) + changed[1:] + sentence(draw, 20)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert {(r["doc_id"], r["source_id"]) for r in passages.repeated_passages(docs).collect()} == {(4 * holders + 1, 0)}
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    draw = random.Random(6)
+    shared, other = sentence(draw, 70), sentence(draw, 90)
+    rows = [(1, " ".join(shared), 1), (2, " ".join(shared + other[:30]), 2), (3, " ".join(other), 3), (3, " ".join(other), 3), (None, " ".join(shared), 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source_id int")
+    left = sorted((tuple(r) for r in passages.drop_repeats(docs).collect()), key=repr)
+    assert left == sorted([rows[0], (2, " " + " ".join(other[:30]), 2), *rows[2:]], key=repr)
+    assert passages.drop_repeats(docs.limit(0)).isEmpty()
+
+
 def test_short_passages_with_many_changed_words_are_found(spark, monkeypatch):
     monkeypatch.setattr(passages, "BUCKETS", 16)
     draw = random.Random(8)
