@@ -15,6 +15,10 @@ from clickstack.llm.staging import staged
 from clickstack.tables import load
 
 
+#: On a site too small for the least number of pages, a line on this share of them is boilerplate, if on as many as this.
+SMALL_SITE_SHARE, FEWEST_PAGES = 0.6, 3
+
+
 def _line_key(line: Column) -> Column:
     """The same number for lines that differ in outer white space only."""
     return F.xxhash64(F.trim(F.regexp_replace(line, "\r$", "")))
@@ -28,14 +32,17 @@ def boilerplate_lines(docs: DataFrame, site_column: str, text_column: str, share
     page = docs.select(F.col(site_column).alias("site"), F.xxhash64(text_column).alias("page"), F.split(text_column, "\n").alias("lines")).where(F.col("lines").isNotNull())
     lines = page.select("site", "page", F.explode(F.array_distinct(F.transform("lines", _line_key))).alias("line"))
     pages = page.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    counts = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    counts = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(least_pages, FEWEST_PAGES))
     frequent = counts.alias("c").join(pages.alias("p"), F.expr("c.site <=> p.site")).where(F.col("n") > share * F.col("pages"))
+    enough = F.least(F.lit(float(least_pages)), F.greatest(F.lit(float(FEWEST_PAGES)), SMALL_SITE_SHARE * F.col("pages")))
+    frequent = frequent.where(F.col("n") >= enough)
     return frequent.groupBy("c.site").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(docs: DataFrame, site_column: str = "source", text_column: str = "text", share: float = 0.02, least_pages: int = 10) -> DataFrame:
     """Drop lines found on more than ``share`` of a site's pages, and on ``least_pages`` of them at least.
 
+    A site with few pages loses the lines that are on most of them.
     Returns every row with the remaining text and ``lines_dropped``; other
     columns are kept. Blank lines always stay. A null text stays null; rows
     without a site are a site of their own.

@@ -212,6 +212,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """Keep documents whose language can be told, unchanged; those without letters go."""
-    found = identify(docs, fit(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep rows whose language can be told, unchanged; those without letters go.
+
+    If no row has a language to learn from, all rows with letters stay.
+    """
+    network = fit(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.select(F.struct("*").alias("row"), "text"), network, "row")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")

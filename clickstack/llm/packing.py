@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickstack.llm.staging import staged
 from clickstack.llm.text import text_blocks
+from clickstack.llm.word_ids import SpacedIds
 from clickstack.tables import load
 
 #: Token id that ends every document.
@@ -30,39 +31,11 @@ END_ID = 0
 GROUP_PIECES = 20_000
 #: Times that groups exchange pieces at most.
 ROUNDS = 3
-#: Encoded words kept by each Python worker.
-CACHED_WORDS = 400_000
-
-
-class WordIds(dict):
-    """Ids of words between white space, as little-endian 32-bit integers.
-
-    The tokenizer never joins text across white space, so a document's ids are
-    those of its words, and a frequent word is encoded once.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words not known yet, all at once."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(words)
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, coded, strict=True):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordIds(path)
+def _word_ids(path: str) -> SpacedIds:
+    return SpacedIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

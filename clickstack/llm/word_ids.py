@@ -102,3 +102,25 @@ class ByteLevelIds(KnownIds):
                     yield b"".join([self[w] for w in words])[4:]
                 except TypeError:  # a part without ids
                     yield self.encoded([text])[0].tobytes()
+
+
+class SpacedIds(KnownIds):
+    """For tokenizers that drop white space and never join anything across it; parts are words in UTF-8."""
+
+    MARK = "~"
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.mark = self.encoded([self.MARK])[0][-1]
+
+    def coded(self, new: list[bytes]) -> Iterator[bytes]:
+        """Words are encoded together with a mark between them; those that hold the mark themselves alone."""
+        texts = [w.decode("utf-8", "replace") for w in new]
+        plain = [t for t in texts if self.MARK not in t]
+        marked = list(dict.fromkeys(t for t in texts if self.MARK in t))
+        found = {t: ids.tobytes() for t, ids in zip(marked, self.encoded(marked), strict=True)}
+        groups = [plain[k : k + 1000] for k in range(0, len(plain), 1000)]
+        for group, ids in zip(groups, self.encoded([f" {self.MARK} ".join(g) for g in groups]), strict=True):
+            ends, raw = [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)], ids.tobytes()
+            found.update((t, raw[4 * a + 4 : 4 * b]) for t, a, b in zip(group, ends[:-1], ends[1:], strict=True))
+        return map(found.__getitem__, texts)

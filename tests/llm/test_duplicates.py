@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -164,11 +165,30 @@ def test_boilerplate_lines(spark):
     rows += [(200 + k, "the same page", "a") for k in range(30)] + [(300, None, "a"), (301, "menu", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string").withColumn("lines", F.lit(1))
     found = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in boilerplate.drop_boilerplate(docs, "site").collect()}
-    assert found[3] == ("own line 3\n", 3) and found[101] == ("menu\nother 1", 0)
+    assert found[3] == ("own line 3\n", 3) and found[101] == ("other 1", 1)
     assert found[200] == ("the same page", 0) and found[300] == (None, 0) and found[301] == ("menu", 0)
     assert len(found) == len(rows)
 
 
+def test_boilerplate_agrees_with_counting(spark):
+    draw = random.Random(12)
+    sites = {"tiny": 4, "small": 12, "large": 300}
+    rows = []
+    for site, pages in sites.items():
+        for _ in range(pages):
+            lines = [f"line {n}" for n in range(30) if draw.random() < (n + 1) / 40] + [f"own {draw.random()}"]
+            rows.append((len(rows), "\n".join(lines), site))
+    want = {}
+    for site, pages in sites.items():
+        texts = {text for _, text, name in rows if name == site}
+        on = Counter(line for text in texts for line in set(text.split("\n")))
+        gone = {line for line, n in on.items() if n > 0.02 * len(texts) and n >= min(10, max(3, 0.6 * len(texts)))}
+        want |= {k: "\n".join(line for line in text.split("\n") if line not in gone) for k, text, name in rows if name == site}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in boilerplate.drop_boilerplate(docs).collect()} == want
+    assert boilerplate.drop_boilerplate(docs.limit(0)).isEmpty()
+
+
 def test_search_equals_scoring_everything(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", 40)
     monkeypatch.setattr(search, "BLOCK_POSTINGS", 4)
