@@ -4,17 +4,18 @@ Encoding runs each match of the split pattern through a finite-state
 transducer over bytes. Reading bytes, it follows every token that may be under
 way at once. In a BPE encoding, each token must be one that merging leaves
 alone beside its left neighbour, and for every prefix there is exactly one
-such sequence; so once all tokens under way agree on what came before, that
-part is final and is emitted. States and transitions are made when first
-needed and kept. Decoding joins token bytes and resumes characters that are
+such sequence; so the transducer names the last token of the text so far, and
+once all tokens under way go back to the same place, what lies before it is
+final and is emitted. States and transitions are plain numbers, made when first
+needed and kept up to a limit. Decoding joins token bytes and resumes characters that are
 cut between blocks with a small UTF-8 state machine.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,7 +31,9 @@ from clickstack.tables import load
 #: How the public tokenizers with these rank files cut a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded matches, states and pairs of neighbours that each Python worker keeps at most.
-CACHED_MATCHES, CACHED_STATES, CACHED_PAIRS = 500_000, 500_000, 600_000
+CACHED_MATCHES, CACHED_STATES, CACHED_PAIRS = 300_000, 300_000, 400_000
+#: Bytes of a match that are read before the tokens final by then are emitted.
+LOOKAHEAD = 4096
 #: Tokens decoded at a time.
 DECODE_TOKENS = 1 << 16
 
@@ -56,17 +59,6 @@ def halves(ranks: dict[bytes, int], token: bytes) -> tuple[bytes, ...]:
     return tuple(parts)
 
 
-class State:
-    """What may be under way: for each start of a token, the tokens before it and its place in the tree of tokens."""
-
-    __slots__ = ("open", "next", "rest")
-
-    def __init__(self, hypotheses: tuple[tuple[tuple[int, ...], int], ...]):
-        self.open = hypotheses
-        self.next: dict[int, tuple[bytes, State]] = {}
-        self.rest: bytes | None = None
-
-
 class Encoder(dict):
     """The ids of text matches, as little-endian 32-bit integers; made when first asked for."""
 
@@ -74,24 +66,39 @@ class Encoder(dict):
         super().__init__()
         self.ranks = ranks
         self.names = {rank: token for token, rank in ranks.items()}
-        self.ids = {rank: np.array([rank], "<u4").tobytes() for rank in self.names}
+        self.sizes = {rank: len(token) for rank, token in self.names.items()}
         # The tree of tokens: from a node and a byte to a node, and the token that ends at a node.
         self.tree: dict[int, int] = {}
         self.ending: dict[int, int] = {}
+        self.depth = array("H", [0])
         self.grows = {0}
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 self.grows.add(node)
                 node = self.tree.setdefault(node << 8 | byte, len(self.tree) + 1)
+                if node == len(self.depth):
+                    self.depth.append(depth)
             self.ending[node] = rank
         self.edges: dict[int, dict[bytes, list[tuple[bytes, float]]]] = {0: {}, -1: {}}
         self.pairs: dict[int, bool] = {}
+        self.older: dict[str, bytes] = {}
         self.restart()
 
-    def restart(self) -> None:
-        self.states: dict[tuple, State] = {}
-        self.start = State((((-1,), 0),))
+    def restart(self, under_way: tuple[int, ...] = (-1, 0)) -> int:
+        """Forget all states but the first and the given one, whose number comes back."""
+        self.states: dict[tuple[int, ...], int] = {}
+        self.open: list[tuple[int, ...]] = []
+        self.moves: dict[int, int] = {}
+        self.number((-1, 0))
+        return self.number(under_way)
+
+    def number(self, under_way: tuple[int, ...]) -> int:
+        """The state in which these tokens may be under way: for each, the token before it and its place in the tree."""
+        if (state := self.states.get(under_way)) is None:
+            state = self.states[under_way] = len(self.open)
+            self.open.append(under_way)
+        return state
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """The parts that a token's outer end passes through as it is merged, with the rank that takes each up.
@@ -128,51 +135,68 @@ class Encoder(dict):
                 j += 1
         return True
 
-    def step(self, state: State, byte: int) -> tuple[bytes, State]:
-        """Read one byte: what is final now, and the next state."""
+    def step(self, state: int, byte: int) -> int:
+        """Read one byte: the next state, and in the lower 24 bits the last token of the text so far."""
         ahead, ended = [], None
-        for before, node in state.open:
+        under_way = self.open[state]
+        for before, node in zip(under_way[::2], under_way[1::2], strict=True):
             if (node := self.tree.get(node << 8 | byte)) is None:
                 continue
             if node in self.grows:
-                ahead.append((before, node))
+                ahead += (before, node)
             if ended is None and (token := self.ending.get(node)) is not None:
-                pair = before[-1] << 20 | token
+                pair = before << 24 | token
                 if (stays := self.pairs.get(pair)) is None:
-                    stays = self.pairs[pair] = self.stays(before[-1], token)
+                    stays = self.pairs[pair] = self.stays(before, token)
                 if stays:
-                    ended = (*before, token)
-        ahead.append((ended, 0))
-        agreed = len(os.path.commonprefix([before for before, _ in ahead])) - 1 if len(ahead) > 1 else len(ended) - 1
-        final = b""
-        if agreed:  # the last token agreed on stays, as the left neighbour of the next one
-            final = b"".join([self.ids[t] for t in ended[1 : agreed + 1]])
-            ahead = [(before[agreed:], node) for before, node in ahead]
-        key = tuple(ahead)
-        if (after := self.states.get(key)) is None:
-            after = self.states[key] = State(key)
-        state.next[byte] = result = final, after
-        return result
-
-    def __missing__(self, match: str) -> bytes:
-        data = match.encode("utf-8", "replace")
-        if (whole := self.ranks.get(data)) is not None:
-            out = self.ids[whole]
-        else:
-            if len(self.states) > CACHED_STATES:
-                self.restart()
-                gc.collect()
+                    ended = token
+        move = self.moves[state << 8 | byte] = self.number((*ahead, ended, 0)) << 24 | ended
+        return move
+
+    def back(self, last: list[int], end: int) -> list[int]:
+        """The tokens up to ``end``, from the last token at every place."""
+        tokens = []
+        while end:
+            tokens.append(last[end - 1])
+            end -= self.sizes[tokens[-1]]
+        return tokens[::-1]
+
+    def agreed(self, last: list[int], state: int) -> int:
+        """The latest place that all tokens under way go back to."""
+        ends = {len(last) - self.depth[node] for node in self.open[state][1::2]}
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - self.sizes[last[end - 1]])
+        return ends.pop()
+
+    def tokens(self, data: bytes) -> list[int]:
+        """The token ids of one match."""
+        state, last, final = 0, [], []
+        for start in range(0, len(data), LOOKAHEAD):
+            if start:
+                place = self.agreed(last, state)
+                final += self.back(last, place)
+                del last[:place]
+            if len(self.open) > CACHED_STATES:
+                state = self.restart(self.open[state])
             if len(self.pairs) > CACHED_PAIRS:
                 self.pairs.clear()
-            state, emitted = self.start, []
-            for byte in data:
-                final, state = state.next.get(byte) or self.step(state, byte)
-                if final:
-                    emitted.append(final)
-            if state.rest is None:
-                state.rest = b"".join([self.ids[t] for t in state.open[-1][0][1:]])
-            out = b"".join(emitted) + state.rest
-        if len(self) >= CACHED_MATCHES:
+            moves = self.moves
+            for byte in data[start : start + LOOKAHEAD]:
+                if (move := moves.get(state << 8 | byte)) is None:
+                    move = self.step(state, byte)
+                state = move >> 24
+                last.append(move & 0xFFFFFF)
+        return final + self.back(last, len(last))
+
+    def __missing__(self, match: str) -> bytes:
+        if (out := self.older.get(match)) is None:
+            data = match.encode("utf-8", "replace")
+            whole = self.ranks.get(data)
+            out = array("I", self.tokens(data) if whole is None else [whole]).tobytes()
+        if 2 * len(self) >= CACHED_MATCHES:  # those asked for again since then move on to the new half
+            self.older = dict(self)
             self.clear()
         self[match] = out
         return out
@@ -198,7 +222,6 @@ def encode(docs: DataFrame, ranks: str, text_column: str = "text", id_column: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split = _encoder(ranks), regex.compile(pattern).findall
-        gc.disable()  # the states are many small objects, which collections would walk through again and again
         for batch in batches:
             for row, offsets, data in text_blocks(batch.column(1)):
                 data = data.tobytes()
