@@ -212,6 +212,19 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], ranks: str, pattern: str) -> Iterator[pa.RecordBatch]:
+    encoder, split = _encoder(ranks), regex.compile(pattern).findall
+    for batch in batches:
+        for row, offsets, data in text_blocks(batch.column(1)):
+            data = data.tobytes()
+            ids = [b"".join(map(encoder.__getitem__, split(data[a:b].decode("utf-8", "replace")))) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(ids)), pa.array(ids, pa.binary())], ["id", "ids"])
+
+
+def _id_and_text(docs: DataFrame, text_column: str, id_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
+
+
 def encode(docs: DataFrame, ranks: str, text_column: str = "text", id_column: str = "doc_id", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each document's id and its token ids (``ids``, little-endian 32-bit integers).
 
@@ -219,17 +232,8 @@ def encode(docs: DataFrame, ranks: str, text_column: str = "text", id_column: st
     text is encoded, without special tokens; a null text is an empty one and
     has no tokens.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, split = _encoder(ranks), regex.compile(pattern).findall
-        for batch in batches:
-            for row, offsets, data in text_blocks(batch.column(1)):
-                data = data.tobytes()
-                ids = [b"".join(map(encoder.__getitem__, split(data[a:b].decode("utf-8", "replace")))) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(ids)), pa.array(ids, pa.binary())], ["id", "ids"])
-
-    rows = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
-    return rows.mapInArrow(run, "id long, ids binary").withColumnRenamed("id", id_column)
+    encoded = _id_and_text(docs, text_column, id_column).mapInArrow(lambda batches: _encoded(batches, ranks, pattern), "id long, ids binary")
+    return encoded.withColumnRenamed("id", id_column)
 
 
 def unfinished(data: bytes) -> int:
@@ -258,26 +262,37 @@ def decode_stream(blocks: Iterable[bytes]) -> Iterator[str]:
         yield held.decode("utf-8", "replace")
 
 
-def decode(tokens: DataFrame, ranks: str, ids_column: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text of each row's token ids; other columns are kept."""
+def _decoded(batches: Iterable[pa.RecordBatch], ranks: str, ids_column: str) -> Iterator[pa.RecordBatch]:
+    token = _tokens(ranks).__getitem__
+    for batch in batches:
+        texts = []
+        for ids in batch.column(ids_column):
+            ids = np.frombuffer(ids.as_py() or b"", "<u4")
+            blocks = (b"".join(map(token, ids[k : k + DECODE_TOKENS].tolist())) for k in range(0, len(ids), DECODE_TOKENS))
+            texts.append("".join(decode_stream(blocks)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(ranks).__getitem__
-        for batch in batches:
-            texts = []
-            for ids in batch.column(ids_column):
-                ids = np.frombuffer(ids.as_py() or b"", "<u4")
-                blocks = (b"".join(map(token, ids[k : k + DECODE_TOKENS].tolist())) for k in range(0, len(ids), DECODE_TOKENS))
-                texts.append("".join(decode_stream(blocks)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+def decode(tokens: DataFrame, ranks: str, ids_column: str = "ids") -> DataFrame:
+    """Add ``decoded``, the text of each row's token ids; other columns are kept.
 
-    return tokens.mapInArrow(run, tokens.select("*", F.lit("").alias("decoded")).schema)
+    A column of that name must not be there already.
+    """
+    if "decoded" in tokens.columns:
+        raise ValueError("the table has a column named decoded already")
+    return tokens.mapInArrow(lambda batches: _decoded(batches, ranks, ids_column), tokens.select("*", F.lit("").alias("decoded")).schema)
 
 
 def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
-    """Encode and decode every document; report the token count and SHA-256 digests of ids and decoded text."""
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", F.expr("octet_length(ids) DIV 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    """Encode and decode every document; report the token count and SHA-256 digests of ids and decoded text.
+
+    Both run in one Python process per task, so an executor holds half as many.
+    """
+    rows = _id_and_text(docs, "text", "doc_id")
+    both = rows.mapInArrow(lambda batches: _decoded(_encoded(batches, ranks, SPLIT_PATTERN), ranks, "ids"), "id long, ids binary, decoded string")
+    return both.select(
+        F.col("id").alias("doc_id"), F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
