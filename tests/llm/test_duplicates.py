@@ -190,8 +190,8 @@ def test_boilerplate_agrees_with_counting(spark):
 
 
 def test_search_equals_scoring_everything(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 40)
-    monkeypatch.setattr(search, "BLOCK_POSTINGS", 4)
+    for name, value in {"SHARD_WORDS": 200, "RANGE": 4, "QUERY_WORDS": 30, "SEARCHED_FIRST": 4}.items():
+        monkeypatch.setattr(search, name, value)
     draw = random.Random(3)
     texts = {k: [draw.choice("abcdefghijklmnopq")[: 1] * draw.randint(1, 3) for _ in range(draw.randint(1, 30))] for k in range(120)}
     asked = {k: draw.sample("abcdefghijklmnopq", 4) + ["aa", "unknown"] for k in range(15)}
@@ -213,7 +213,8 @@ def test_search_equals_scoring_everything(spark, monkeypatch):
 
 
 def test_whole_documents_as_queries(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 30)
+    for name, value in {"SHARD_WORDS": 900, "RANGE": 4, "QUERY_WORDS": 100, "SEARCHED_FIRST": 3}.items():
+        monkeypatch.setattr(search, name, value)
     draw = random.Random(7)
     common = [f"common{n}" for n in range(60)]
     texts = [draw.sample(common, 40) + [f"odd{draw.randint(0, 60)}" for _ in range(30)] for _ in range(100)]
@@ -234,6 +235,26 @@ def test_whole_documents_as_queries(spark, monkeypatch):
         assert got == [(k, round(s, 8)) for k, s in best]
 
 
+def test_ranges_that_cannot_reach_the_best_are_skipped():
+    draw = np.random.default_rng(5)
+    topics = [np.sort(draw.choice(1 << 40, 80, replace=False)) for _ in range(50)]
+    words = [np.sort(draw.choice(topics[n % 50], 40, replace=False)) for n in range(2000)]
+    weights = [draw.uniform(0.5, 2, 40) for _ in words]
+    index = search.ShardIndex(list(range(2000)), words, weights)
+    asked = topics[7]
+    scores = np.array([w[np.isin(found, asked)].sum() for found, w in zip(words, weights, strict=True)])
+    got, ids = index.best(asked, np.ones(len(asked)), 10)
+    assert ids.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
+    assert np.allclose(got, scores[ids]) and index.visited < index.ranges / 2
+
+
+def test_search_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    for queries, docs in ((none, one), (one, none), (none, none)):
+        assert search.search(queries.withColumnRenamed("doc_id", "query_id"), docs).isEmpty()
+
+
 def test_licenses(spark):
     notice = licenses.SENTENCES
     bsd = ". ".join(notice[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
