@@ -235,17 +235,17 @@ def test_whole_documents_as_queries(spark, monkeypatch):
         assert got == [(k, round(s, 8)) for k, s in best]
 
 
-def test_ranges_that_cannot_reach_the_best_are_skipped():
+def test_documents_that_cannot_reach_the_best_are_skipped():
     draw = np.random.default_rng(5)
     topics = [np.sort(draw.choice(1 << 40, 80, replace=False)) for _ in range(50)]
     words = [np.sort(draw.choice(topics[n % 50], 40, replace=False)) for n in range(2000)]
     weights = [draw.uniform(0.5, 2, 40) for _ in words]
-    index = search.ShardIndex(list(range(2000)), words, weights)
+    index = search.ShardIndex(list(range(2000)), words, weights, topics[7][::2])
     asked = topics[7]
     scores = np.array([w[np.isin(found, asked)].sum() for found, w in zip(words, weights, strict=True)])
     got, ids = index.best(asked, np.ones(len(asked)), 10)
     assert ids.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
-    assert np.allclose(got, scores[ids]) and index.visited < index.ranges / 2
+    assert np.allclose(got, scores[ids]) and index.visited < 1000
 
 
 def test_search_of_empty_tables(spark):
