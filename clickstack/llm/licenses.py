@@ -34,9 +34,13 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl-3-named": "This work is licensed under the GNU General Public License, version 3",
     "gpl-3-only": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3",
     "gpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "gpl-2-only-of": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License",
+    "gpl-2-licensed": "This software is licensed under the terms of the GNU General Public License version 2, as published by the Free Software Foundation, and may be copied, distributed, and modified under those terms",
     "gpl-2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
     "lgpl-2-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
@@ -65,11 +69,15 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-only", ["gpl-3-only"]),
     ("GPL-3.0-only", ["gpl-3-named"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("GPL-2.0-only", ["gpl-2-only-of"]),
+    ("GPL-2.0-only", ["gpl-2-licensed"]),
     ("LGPL-2.1-or-later", ["lgpl-2-later"]),
     ("LGPL-3.0-or-later", ["lgpl-3-later"]),
     ("AGPL-3.0-or-later", ["agpl-3-later"]),
@@ -90,13 +98,20 @@ CUES = "(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain"
 WRAPPED = (
     r"(?<![.;:!?\s])[ \t]*\r?\n[\s*#/;-]*(?=[a-z(\"])"
     r"|(?<=,|\b(?:of|the|or|and|to|by|under|GNU|General|Public|Lesser|Affero|Free|Free Software|Mozilla|Apache))[ \t]*\r?\n[ \t*#/;-]*(?=[A-Z])"
+    r"|(?<=[Vv]ersion)[ \t]*\r?\n[ \t*#/;-]*(?=[0-9])"
     r"|(?<=[A-Z]{2})[ \t]*\r?\n[ \t*#/;-]*(?=[A-Z]{2})"
 )
 #: Where sentences end: at a line's end or after a closing mark and a space.
 SENTENCE_END = r"\r?\n|(?<=[.;:!?])\s+"
 
-#: A line that names licences by their SPDX identifiers.
-SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+#: Up to here, a normalised sentence names the owner of a work, who may be anyone.
+OWNER = r"^.*\bnor the names of (?:its|the|any) contributors "
+
+#: One SPDX identifier, and a line that names licences by an expression of them.
+SPDX_NAME = r"[A-Za-z0-9](?:[\w.:-]*[A-Za-z0-9])?\+?"
+SPDX = rf"SPDX-License-Identifier:[ \t]*([( \t]*{SPDX_NAME}[) \t]*(?:(?:AND|OR|WITH)[( \t]+{SPDX_NAME}[) \t]*)*)"
+#: An exception to the licence before it.
+SPDX_EXCEPTION = rf"\bWITH[( \t]+{SPDX_NAME}"
 
 
 def sentence_parts() -> tuple[dict[str, str], dict[str, list[str]]]:
@@ -113,8 +128,15 @@ def sentence_parts() -> tuple[dict[str, str], dict[str, list[str]]]:
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters and digits with single spaces between them, and any owner's name left out."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), OWNER, "nor the names of its contributors ")
+
+
+def spdx_names(text: Column) -> Column:
+    """Licences of the SPDX expressions in ``text``; an expression ends at the first word that can't belong to it."""
+    expressions = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPDX), 1)
+    words = F.flatten(F.transform(expressions, lambda x: F.split(F.regexp_replace(x, SPDX_EXCEPTION, ""), r"[\s()]+")))
+    return F.filter(words, lambda x: ~x.isin("", "AND", "OR", "NONE", "NOASSERTION"))
 
 
 def sentence_ids(text: Column, known: DataFrame) -> Column:
@@ -148,13 +170,14 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     A text without licence sentences, or a null text, gets empty lists, and so
     does one whose sentences match no rule get an empty list of licences.
+    Licences named in SPDX lines follow those found by sentences. Columns that
+    have these two names already are replaced.
     """
     table = docs.sparkSession.createDataFrame(list(sentence_parts()[0].items()), "sentence string, id string")
     known = table.select(normalised(F.col("sentence")), "id")
     ids = F.coalesce(sentence_ids(F.col(text_column), known), F.array().cast("array<string>"))
-    lines = F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(SPDX), 1)
-    named = F.filter(F.flatten(F.transform(lines, lambda x: F.split(x, r"[\s()]+"))), lambda x: ~x.isin("", "AND", "OR", "WITH", "-", "--"))
-    return docs.withColumn("license_sentences", ids).withColumn("licenses", F.array_distinct(F.concat(matched_licenses(F.col("license_sentences")), named)))
+    found = F.array_distinct(F.concat(matched_licenses(F.col("license_sentences")), F.col("licenses")))
+    return docs.withColumns({"license_sentences": ids, "licenses": spdx_names(F.col(text_column))}).withColumn("licenses", found)
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

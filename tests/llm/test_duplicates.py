@@ -296,6 +296,31 @@ def test_usual_notices_with_their_line_breaks(spark):
     assert all(r["licenses"] == [r["name"]] for r in licenses.scan_licenses(docs).collect())
 
 
+def test_licences_of_named_owners_and_expressions(spark):
+    notice = licenses.SENTENCES
+    # Notices and owners made up for this test, in the usual wording.
+    bsd = "\n".join(f"{k}. {notice[name]}." for k, name in enumerate(("bsd-source", "bsd-binary"), 1))
+    bsd = notice["bsd-grant"] + ":\n" + bsd + "\n3. "
+    gpl = " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License {}\n"
+    rows = [
+        (bsd + "Neither the name of Example Inc. nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.", ["BSD-3-Clause"]),
+        (bsd + "Neither the name of the\n   University of Somewhere nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+        (bsd + "The name of the author may not be used to endorse or promote products\n   derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+        (gpl.format("version 2 as\n * published by the Free Software Foundation."), ["GPL-2.0-only"]),
+        (gpl.format("version\n * 2 as published by the Free Software Foundation."), ["GPL-2.0-only"]),
+        (gpl.format("as published by\n * the Free Software Foundation; version 2 of the License."), ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: MIT - see the file LICENSE", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR (MIT AND BSD-3-Clause) */", ["GPL-2.0+", "MIT", "BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: Apache-2.0. See also\n// SPDX-License-Identifier: NONE", ["Apache-2.0"]),
+        ("SPDX-License-Identifier:", []),
+    ]
+    docs = spark.createDataFrame([(k, text, "old") for k, (text, _) in enumerate(rows)], "doc_id long, text string, licenses string")
+    found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {k: names for k, (_, names) in enumerate(rows)}
+    assert licenses.scan_licenses(docs.limit(0)).collect() == []
+
+
 def test_links_across_borders_in_few_dimensions(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
     angles = np.random.default_rng(1).uniform(0, 2 * np.pi, 200)
