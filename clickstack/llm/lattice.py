@@ -31,16 +31,18 @@ from clickstack.tables import load
 FREQUENT_WORDS = 50_000
 #: Distinct words counted by a task before it hands them on.
 COUNTED_WORDS = 200_000
+#: Bytes of words that are worked on at a time.
+BLOCK_BYTES = 1 << 16
 #: Rounds of refining the pieces' weights.
 ROUNDS = 1
 
 
 @dataclass
 class Pieces:
-    """Pieces by hash, in its order, with their log probabilities as ``first`` of a word or ``inner`` ones.
+    """Pieces and their beginnings by hash, in its order, with log probabilities as ``first`` of a word or ``inner`` ones.
 
     ``bare`` is that of beginning a word with an inner piece, ``stop`` that of
-    ending it. The hashes have one more entry than pieces, for strings that are none.
+    ending it. The hashes have one more entry, for strings that begin no piece.
     """
 
     hashes: np.ndarray
@@ -48,55 +50,77 @@ class Pieces:
     inner: np.ndarray
     bare: float
     stop: float
-    longest: int
 
     def weighted(self, first: np.ndarray, inner: np.ndarray, bare: float, stop: float) -> Pieces:
         """The same pieces with probabilities in proportion to these weights."""
         with np.errstate(divide="ignore"):
             begin, rest = math.log(first.sum() + bare), math.log(inner.sum() + stop)
-            return Pieces(self.hashes, np.log(first) - begin, np.log(inner) - rest, math.log(bare) - begin, math.log(stop) - rest, self.longest)
+            return Pieces(self.hashes, np.log(first) - begin, np.log(inner) - rest, math.log(bare) - begin, math.log(stop) - rest)
 
     def find(self, words: np.ndarray) -> list[np.ndarray]:
-        """For each length from 1, the pieces at each position of ``words`` (bytes, words)."""
-        found, codes = [], _CODES[words]
-        run = np.zeros_like(codes)
-        for k in range(1, min(len(words), self.longest) + 1):
-            run = run[: len(words) - k + 1] * _STEP + codes[k - 1 :]
+        """For each length from 1, the pieces at each position of ``words`` (bytes, words), up to the longest there is."""
+        codes, none = _CODES[words], len(self.hashes) - 1
+        size, count = words.shape
+        codes, place, run, found = codes.ravel(), np.arange(size * count), np.uint64(0), []
+        for k in range(size):
+            run = run * _STEP + codes[place + k * count]
             at = np.searchsorted(self.hashes[:-1], run)
-            at[self.hashes[at] != run] = len(self.hashes) - 1
-            found.append(at)
+            known = self.hashes[at] == run
+            place, run, at = place[known], run[known], at[known]
+            if not len(place):
+                break
+            found.append(np.full((size - k, count), none))
+            found[-1].ravel()[place] = at
+            more = place < (size - k - 1) * count
+            place, run = place[more], run[more]
         return found
 
     def forward(self, found: list[np.ndarray]) -> np.ndarray:
         """Log probability of reaching each position of each word, over all segmentations so far."""
-        size, count = found[0].shape
-        reached = np.full((size + 1, count), self.bare)
-        inner = [self.inner[at] for at in found]
+        (size, count), most = found[0].shape, len(found)
+        # The pieces that end at each position, longest first, beside the places where they begin.
+        ending = np.full((size + 1, most, count), -np.inf)
+        for k, at in enumerate(found, 1):
+            ending[k:, most - k] = self.inner[at]
+        reached = np.full((most + size + 1, count), -np.inf)
+        reached[most] = self.bare
         for j in range(1, size + 1):
-            ways = [reached[j - k] + inner[k - 1][j - k] for k in range(1, min(j, len(found)) + 1)]
-            if j <= len(found):
-                ways.append(self.first[found[j - 1][0]])
-            reached[j] = _log_sum(np.stack(ways))
-        return reached
-
-    def log_probability(self, words: np.ndarray) -> np.ndarray:
-        """Of each word of ``words`` (bytes, words), summed over all of its segmentations."""
-        return self.forward(self.find(words))[-1] + self.stop
-
-    def expected(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """How often the words use each piece as first and as inner one, and how often they begin without."""
+            ways = _log_sum(reached[j : j + most] + ending[j])
+            reached[most + j] = np.logaddexp(ways, self.first[found[j - 1][0]]) if j <= most else ways
+        return reached[most:]
+
+    def log_probability(self, words: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+        """Of each word of ``words`` (bytes, words), summed over all of its segmentations.
+
+        ``sizes`` says how many bytes of each count; all, if it isn't given.
+        """
+        ends = np.full(words.shape[1], len(words)) if sizes is None else sizes
+        return self.forward(self.find(words))[ends, np.arange(len(ends))] + self.stop
+
+    def expected(self, words: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
+        """How often the words use each piece as first and as inner one, and how often they begin without.
+
+        ``sizes``, where given, must ascend.
+        """
         found = self.find(words)
-        reached, size = self.forward(found), len(words)
-        ahead = np.zeros_like(reached)
-        inner = [self.inner[at] for at in found]
+        (size, count), most = words.shape, len(found)
+        ends = np.full(count, size) if sizes is None else sizes
+        reached = self.forward(found)
+        total = reached[ends, np.arange(count)]
+        beginning = np.full((size, most, count), -np.inf)
+        for k, at in enumerate(found, 1):
+            beginning[: size - k + 1, k - 1] = self.inner[at]
+        ahead = np.full((size + most + 1, count), -np.inf)
+        ahead[ends, np.arange(count)] = 0.0
+        shorter = np.searchsorted(ends, np.arange(size), side="right")
         for i in range(size - 1, -1, -1):
-            ahead[i] = _log_sum(np.stack([inner[k - 1][i] + ahead[i + k] for k in range(1, min(size - i, len(found)) + 1)]))
-        first, within = np.zeros(len(self.first)), np.zeros(len(self.first))
+            ahead[i, shorter[i] :] = _log_sum(beginning[i, :, shorter[i] :] + ahead[i + 1 : i + 1 + most, shorter[i] :])
+        first, inner = np.zeros(len(self.first)), np.zeros(len(self.first))
         for k, at in enumerate(found, 1):
-            use = np.exp(reached[: size - k + 1] + inner[k - 1] + ahead[k:] - reached[-1])
-            within += np.bincount(at.ravel(), use.ravel(), len(within))
-            first += np.bincount(at[0], np.exp(self.first[at[0]] + ahead[k] - reached[-1]), len(first))
-        return first, within, float(np.exp(self.bare + ahead[0] - reached[-1]).sum())
+            use = np.exp(reached[: size - k + 1] + self.inner[at] + ahead[k : size + 1] - total)
+            inner += np.bincount(at.ravel(), use.ravel(), len(inner))
+            first += np.bincount(at[0], np.exp(self.first[at[0]] + ahead[k] - total), len(first))
+        return first, inner, float(np.exp(self.bare + ahead[0] - total).sum())
 
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -104,8 +128,8 @@ _CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _log_sum(logs: np.ndarray) -> np.ndarray:
-    most = logs.max(axis=0)
-    return most + np.log(np.exp(logs - most).sum(axis=0))
+    most = np.maximum.reduce(logs)
+    return most + np.log(np.add.reduce(np.exp(logs - most)))
 
 
 def _hash(piece: bytes) -> int:
@@ -126,24 +150,36 @@ def read_pieces(path: str) -> Pieces:
             piece = model.id_to_piece(k)
             if bare := piece.lstrip("▁").lower().encode():
                 weights.setdefault(bare, [0.0, 0.0])[piece[0] != "▁"] += 1 / (10 - model.get_score(k))
+    for piece in list(weights):
+        for k in range(1, len(piece)):
+            weights.setdefault(piece[:k], [0.0, 0.0])
     order = sorted((_hash(piece), piece) for piece in weights)
     hashes = np.array([h for h, _ in order] + [0], np.uint64)
     table = np.array([weights[piece] for _, piece in order] + [[0.0, 0.0]])
-    empty = Pieces(hashes, table[:, 0], table[:, 1], 0.0, 0.0, max(map(len, weights)))
+    empty = Pieces(hashes, table[:, 0], table[:, 1], 0.0, 0.0)
     return empty.weighted(table[:, 0], table[:, 1], 0.01, 1.0)
 
 
-def by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of words of equal length, and their bytes (bytes, words); never an empty word."""
+def by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of words of similar length, their bytes (bytes, words) and lengths; never an empty word.
+
+    Shorter words are filled up by at most an eighth, so that long ones, which
+    rarely have equal lengths, are worked on side by side too.
+    """
     words = words.cast(pa.large_binary())
     ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
     sizes = np.diff(ends)
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        rows = np.flatnonzero(sizes == size)
-        for k in range(0, len(rows), most := max(1, (1 << 16) // size)):
-            part = rows[k : k + most]
-            yield part, data[ends[part] + np.arange(size)[:, None]]
+    order = np.argsort(sizes, kind="stable")
+    ordered = sizes[order]
+    at = int(np.searchsorted(ordered, 0, side="right"))
+    while at < len(order):
+        longest = int(ordered[at]) * 9 // 8
+        stop = min(int(np.searchsorted(ordered, longest, side="right")), at + max(1, BLOCK_BYTES // longest))
+        part = order[at:stop]
+        step = np.arange(ordered[stop - 1])[:, None]
+        yield part, np.where(step < sizes[part], data[np.minimum(ends[part] + step, len(data) - 1)], 0), sizes[part]
+        at = stop
 
 
 def refine(words: DataFrame, pieces: Pieces) -> Pieces:
@@ -153,10 +189,11 @@ def refine(words: DataFrame, pieces: Pieces) -> Pieces:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * size + 2)
         for batch in batches:
-            for rows, letters in by_length(batch.column(0)):
-                first, inner, bare = pieces.expected(letters)
+            for rows, letters, sizes in by_length(batch.column(0)):
+                first, inner, bare = pieces.expected(letters, sizes)
                 total += np.concatenate((first, inner, [bare, len(rows)]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
     rows = words.select("word").mapInArrow(expect, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(2 * size + 2)
@@ -215,8 +252,8 @@ def score_documents(docs: DataFrame, vocabulary: str, learn: F.Column | None = N
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new = np.zeros(len(batch))
-            for rows, letters in by_length(batch.column(0)):
-                new[rows] = pieces.log_probability(letters) / math.log(10)
+            for rows, letters, sizes in by_length(batch.column(0)):
+                new[rows] = pieces.log_probability(letters, sizes) / math.log(10)
             seen = np.log10(np.maximum(batch.column(1).to_numpy() * (1 - unseen) / max(tokens, 1), 1e-300))
             both = np.maximum(seen, new + math.log10(unseen)), np.minimum(seen, new + math.log10(unseen))
             total = both[0] + np.log1p(10.0 ** (both[1] - both[0])) / math.log(10)
