@@ -69,18 +69,17 @@ def flag_segment_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
 def domain_segment_counts(visits: DataFrame, members: DataFrame) -> DataFrame:
     """``domain, s, n``: segment visits and all visits per domain.
 
-    ``visits`` may hold rows whose domain is NULL (``visit_domains``): they
-    form one group that is dropped by its count of domains after the
-    aggregation. A filter on the domain itself would be pushed back into
-    the scan and decode and match every URL a second time.
+    Visits are counted per user and domain before the segment is joined, so
+    the join moves one row per pair and not the log. ``visits`` may hold rows
+    whose domain is NULL (``visit_domains``): they are dropped by their count
+    of domains after that first aggregation. A filter on the domain itself
+    would be pushed back into the scan and decode and match every URL a
+    second time.
     """
-    flagged = flag_segment_visits(visits, members)
-    has_domain = F.col("domain").isNotNull()
-    counts = flagged.groupBy("domain").agg(
-        F.sum(F.when(has_domain, F.col("flag"))).cast("long").alias("s"),
-        F.count("domain").alias("n"),
+    per_user = visits.groupBy("uid", "domain").agg(F.count("domain").alias("n")).where(F.col("n") > 0)
+    return per_user.join(members, "uid", "left").groupBy("domain").agg(
+        F.sum(F.when(F.col("flag") == 1, F.col("n")).otherwise(0)).alias("s"), F.sum("n").alias("n")
     )
-    return counts.where(F.col("n") > 0)
 
 
 def segment_visit_total(counts: DataFrame) -> DataFrame:
