@@ -45,8 +45,10 @@ def drop_boilerplate(docs: DataFrame, site_column: str = "source", text_column:
     A site with few pages loses the lines that are on most of them.
     Returns every row with the remaining text and ``lines_dropped``; other
     columns are kept. Blank lines always stay. A null text stays null; rows
-    without a site are a site of their own.
+    without a site are a site of their own. A column that is named
+    ``lines_dropped`` already is replaced.
     """
+    docs = docs.drop("lines_dropped")
     found = staged(boilerplate_lines(docs, site_column, text_column, share, least_pages), "lines")
     found = found.select(F.struct("site", "lines").alias("_site"))
     joined = docs.join(found, F.col(site_column).eqNullSafe(F.col("_site.site")), "left")

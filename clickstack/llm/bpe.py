@@ -276,10 +276,9 @@ def _decoded(batches: Iterable[pa.RecordBatch], ranks: str, ids_column: str) ->
 def decode(tokens: DataFrame, ranks: str, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's token ids; other columns are kept.
 
-    A column of that name must not be there already.
+    A column that has this name already is replaced.
     """
-    if "decoded" in tokens.columns:
-        raise ValueError("the table has a column named decoded already")
+    tokens = tokens.drop("decoded")
     return tokens.mapInArrow(lambda batches: _decoded(batches, ranks, ids_column), tokens.select("*", F.lit("").alias("decoded")).schema)
 
 

@@ -123,9 +123,10 @@ def pack(pieces: DataFrame, size: int = 2048, length_column: str = "length") ->
 
     Pieces must be 1 to ``size`` long; all their columns are kept. Sequences
     are filled without gaps from offset 0, and pieces of one sequence never
-    overlap. An empty table gives an empty result.
+    overlap. An empty table gives an empty result. Columns that have these two
+    names already are replaced.
     """
-    columns = pieces.columns
+    columns = pieces.drop("sequence_id", "offset").columns
     rest = staged(pieces.select(F.struct(*columns).alias("row"), F.col(length_column).cast("long").alias("size"), F.rand(7).alias("mix")), "pieces")
     spark, parts = rest.sparkSession, []
     schema = rest.select("row", "size").schema.add("sequence_id", "long").add("offset", "long").add("final", "boolean")

@@ -321,6 +321,14 @@ def test_licences_of_named_owners_and_expressions(spark):
     assert licenses.scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_boilerplate_replaces_a_column_of_its_name(spark):
+    docs = spark.createDataFrame([("a", f"page {k}\nfooter", "old") for k in range(20)], "source string, text string, lines_dropped string")
+    found = boilerplate.drop_boilerplate(docs)
+    assert found.columns == ["source", "text", "lines_dropped"]
+    assert sorted((r["text"], r["lines_dropped"]) for r in found.collect()) == sorted((f"page {k}", 1) for k in range(20))
+    assert boilerplate.drop_boilerplate(docs.limit(0)).isEmpty()
+
+
 def test_links_across_borders_in_few_dimensions(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
     angles = np.random.default_rng(1).uniform(0, 2 * np.pi, 200)
