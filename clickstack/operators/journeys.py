@@ -58,20 +58,23 @@ def revenue_by_last_visit(messages: DataFrame, visits: DataFrame) -> DataFrame:
     their buyer visited last, at the time of the purchase or before.
 
     Of several visits in one millisecond the smallest domain counts. Purchases
-    without a user or an earlier visit go to the NULL domain.
+    without a user or an earlier visit go to the NULL domain; all those without
+    a user are added up first, so they never gather in one window.
     """
     bought = timed_events(messages).where(F.col("event_type") == "buy").select(
         "uid", integer_or_null(F.col("timestamp")).alias("timestamp"), number_or_null(F.col("item_price")).alias("price")
     )
+    known_time = F.when(F.col("uid").isNotNull(), F.col("timestamp")).alias("timestamp")
+    bought = bought.groupBy("uid", known_time).agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("price"))
     seen = (
         visits.where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull() & F.col("url").isNotNull())
         .groupBy("uid", "timestamp").agg(F.min(lookup_domain(F.col("url"))).alias("domain"))
         .select("uid", "timestamp", F.struct("timestamp", "domain").alias("visit"))
     )
-    history = bought.withColumn("purchase", F.lit(True)).unionByName(seen, allowMissingColumns=True)
-    credited = running_maximum(history, "visit", "last_visit").where(F.col("purchase"))
+    history = bought.unionByName(seen, allowMissingColumns=True)
+    credited = running_maximum(history, "visit", "last_visit").where(F.col("purchases").isNotNull())
     return credited.groupBy(F.col("last_visit.domain").alias("domain")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
+        F.sum("purchases").alias("purchases"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
     )
 
 
