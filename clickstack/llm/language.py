@@ -211,13 +211,23 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """Keep rows whose language can be told, unchanged; those without letters go.
+def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """Keep rows whose language can be told, unchanged.
 
-    If no row has a language to learn from, all rows with letters stay.
+    Rows without letters go, and so do those in which no language reaches
+    ``least_score``: with a half, each of these is less likely to be in its best
+    language than in some other one. If no row has a language to learn from, all
+    rows with letters stay.
     """
     network = fit(docs)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs.select(F.struct("*").alias("row"), "text"), network, "row")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+        return lettered
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_blocks(batch.column("text").cast(pa.binary())):
+                score = document_probabilities(network, offsets, data).max(axis=1)
+                yield batch.slice(row, len(score)).filter(pa.array(score >= least_score))
+
+    return lettered.mapInArrow(run, docs.schema)

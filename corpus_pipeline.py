@@ -26,7 +26,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents without letters and those that no language fits better than all others together."""
     return keep_known_languages(docs)
 
 
