@@ -36,13 +36,16 @@ def views_before_purchases(views: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each purchase with every view of the same item by the same user in the day before it.
 
     Takes two streams of messages. The bounds on both times tell Spark when a
-    view or a purchase can find no partner any more; it is forgotten then.
+    view or a purchase can find no partner any more; it is forgotten then. A
+    purchase looks for views on its own day and on the one before, so it isn't
+    compared with everything that a busy user has ever viewed.
     """
-    seen = item_events(views, "view").toDF("view_partition", "view_offset", "view_type", "viewer", "viewed_item", "view_ts", "view_at")
-    bought = item_events(purchases, "buy").toDF("buy_partition", "buy_offset", "buy_type", "uid", "item_id", "buy_ts", "buy_at")
+    day = F.floor(F.col("ts") / DAY_MS)
+    seen = item_events(views, "view").withColumn("day", day).toDF("view_partition", "view_offset", "view_type", "viewer", "viewed_item", "view_ts", "view_at", "viewed_on")
+    bought = item_events(purchases, "buy").withColumn("day", F.explode(F.array(day - 1, day))).toDF("buy_partition", "buy_offset", "buy_type", "uid", "item_id", "buy_ts", "buy_at", "day")
     pairs = bought.join(
         seen,
-        F.expr("viewer = uid AND viewed_item = item_id AND view_at <= buy_at AND view_at >= buy_at - INTERVAL 1 DAY"),
+        F.expr("viewer = uid AND viewed_item = item_id AND viewed_on = day AND view_at <= buy_at AND view_at >= buy_at - INTERVAL 1 DAY"),
     )
     return pairs.select("buy_partition", "buy_offset", "view_partition", "view_offset", "uid", "item_id", "view_ts", "buy_ts")
 
