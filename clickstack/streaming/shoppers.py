@@ -21,6 +21,8 @@ from clickstack.operators.events import parse_messages
 
 WATERMARK = "1 hour"
 DAY_MS = 86_400_000
+# Groups that share state; a change of it needs a new checkpoint.
+USER_GROUPS = 2048
 
 
 def item_events(messages: DataFrame, event_type: str | None = None) -> DataFrame:
@@ -84,24 +86,29 @@ def settle_carts(history: list[tuple[int, list[str]]], settled: int, wait_ms: in
     return reminders, kept
 
 
-def _remind(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One user's new events, or the time at which a cart of theirs is certain."""
-    times: dict[tuple[int, bool], set[str]] = {}
-    for at, items in json.loads(state.get[0]) if state.exists else []:
-        times[at, not items] = set(items)
+def _remind(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """New events of a group of users, or the time at which a cart of theirs is certain."""
+    users: dict[str, dict[tuple[int, bool], set[str]]] = {}
+    for uid, history in json.loads(state.get[0]).items() if state.exists else []:
+        users[uid] = {(at, not items): set(items) for at, items in history}
     for batch in batches:
-        for event_type, item, at in zip(batch["event_type"], batch["item_id"], batch["ts"], strict=True):
-            times.setdefault((int(at), event_type == "buy"), set()).update([item] if event_type == "cart" else [])
+        for uid, event_type, item, at in zip(batch["uid"], batch["event_type"], batch["item_id"], batch["ts"], strict=True):
+            users.setdefault(uid, {}).setdefault((int(at), event_type == "buy"), set()).update([item] if event_type == "cart" else [])
     settled = state.getCurrentWatermarkMs()
-    reminders, kept = settle_carts([(at, sorted(items)) for (at, _), items in sorted(times.items())], settled)
-    if kept:
-        state.update((json.dumps(kept),))
-        carts = [at + DAY_MS for at, items in kept if items]
-        state.setTimeoutTimestamp(max(min(carts, default=kept[-1][0]), settled + 1))
+    found, waiting, due = [], {}, []
+    for uid, times in users.items():
+        reminders, kept = settle_carts([(at, sorted(items)) for (at, _), items in sorted(times.items())], settled)
+        found += [(uid, at, items) for at, items in reminders]
+        if kept:
+            waiting[uid] = kept
+            due.append(min((at + DAY_MS for at, items in kept if items), default=kept[-1][0]))
+    if waiting:
+        state.update((json.dumps(waiting),))
+        state.setTimeoutTimestamp(max(min(due), settled + 1))
     elif state.exists:
         state.remove()
-    if reminders:
-        yield pd.DataFrame({"uid": key[0], "last_cart_ts": [at for at, _ in reminders], "items": [items for _, items in reminders]})
+    if found:
+        yield pd.DataFrame(found, columns=["uid", "last_cart_ts", "items"])
 
 
 def cart_reminders(messages: DataFrame) -> DataFrame:
@@ -109,11 +116,13 @@ def cart_reminders(messages: DataFrame) -> DataFrame:
 
     A cart is a run of cart messages at most a day apart without a purchase
     between them. Its reminder goes out as soon as no late message can change
-    it any more; a timer per user sees to that.
+    it any more; a timer sees to that. Users share state and timers in
+    ``USER_GROUPS`` groups, as a call for each single user takes far longer
+    than the work on their few events.
     """
-    events = item_events(messages).where(F.col("event_type").isin("cart", "buy"))
-    return events.groupBy("uid").applyInPandasWithState(
-        _remind, "uid string, last_cart_ts long, items array<string>", "history string", "append", GroupStateTimeout.EventTimeTimeout
+    events = item_events(messages).where(F.col("event_type").isin("cart", "buy")).withColumn("group", F.pmod(F.xxhash64("uid"), F.lit(USER_GROUPS)))
+    return events.groupBy("group").applyInPandasWithState(
+        _remind, "uid string, last_cart_ts long, items array<string>", "histories string", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
