@@ -7,12 +7,21 @@ share a slug share a key and their counts add.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickstack.functions.text import slug
 from clickstack.operators import counts as cnt
 from clickstack.operators.quality import collisions
 
+# Cells of full rows that a task holds at a time, 8 bytes each.
+WIDE_CELLS = 1 << 20
+
 
 def item_key(event_type: Column, item_id: Column) -> Column:
     """``<event type>_<item slug>``, the matrix column of an event."""
@@ -61,14 +70,28 @@ def snapshot_name(archived: DataFrame) -> str:
 def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:
     """``uid`` then one BIGINT column per key (0 where a user has none).
 
-    A pivot over the given key list: each user's row is filled from its
-    nonzero cells by key position, so the cost per user follows its cells,
-    not the width of the catalog. Rows with a NULL key keep a user present.
+    Users are grouped with their nonzero cells only; full rows exist for a few
+    users at a time. So memory follows the cells, not the width of the catalog.
+    Rows with a NULL key keep a user present.
     """
     users = long.where(F.col("uid").isNotNull())
     if not keys:
         return users.select("uid").distinct()
-    return users.groupBy("uid").pivot("key", keys).agg(F.sum("n")).na.fill(0)
+    cell = F.when(F.col("key").isNotNull() & (F.col("n") != 0), F.struct("key", F.col("n").cast("long").alias("n")))
+    cells = users.groupBy("uid").agg(F.collect_list(cell).alias("cells")).select("uid", "cells.key", "cells.n")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, step = pa.array(keys), max(1, WIDE_CELLS // len(keys))
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                uid, key, n = batch.slice(first, step).columns
+                row = np.repeat(np.arange(len(uid)), np.diff(key.offsets.to_numpy()))
+                at = pc.fill_null(pc.index_in(key.flatten(), known), -1).to_numpy()
+                wide = np.zeros((len(keys), len(uid)), np.int64)
+                np.add.at(wide, (at[at >= 0], row[at >= 0]), n.flatten().to_numpy()[at >= 0])
+                yield pa.RecordBatch.from_arrays([uid, *map(pa.array, wide)], ["uid", *keys])
+
+    return cells.mapInArrow(spread, StructType([long.schema["uid"], *[StructField(k, LongType()) for k in keys]]))
 
 
 def merged_columns(base_columns: list[str], new_keys: list[str]) -> list[str]:
