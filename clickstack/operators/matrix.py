@@ -104,10 +104,12 @@ def merge_long(base: DataFrame, new_long: DataFrame) -> DataFrame:
     """``uid, key, n``: base snapshot plus new counts, cell by cell.
 
     The base is unpivoted to its nonzero cells (plus a marker per user), so
-    the merge is one aggregation over sparse rows, whatever the width.
+    the merge is one aggregation over sparse rows, whatever the width. Cells are
+    dealt out by user before they are added up: a small file of a wide table
+    holds very many, too many for the memory of the task that reads it.
     """
     base_keys = [c for c in base.columns if c != "uid"]
-    return cnt.sum_counts(cnt.wide_to_long(base, base_keys).unionByName(new_long))
+    return cnt.sum_counts(cnt.wide_to_long(base, base_keys).unionByName(new_long).repartition("uid"))
 
 
 def union_aligned(base: DataFrame, new: DataFrame) -> DataFrame:
