@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 BUY_PREFIX = "buy_"
 # Items of one user that meet in one join group, at most (on average).
 BLOCK_ITEMS = 200
+# Pairs of an owned item and another one that a task adds up, on average.
+TASK_PAIRS = 1_000_000
 
 
 def bought_items(long: DataFrame) -> DataFrame:
@@ -36,9 +38,11 @@ def item_recommendations(owned: DataFrame, together: DataFrame, most: int = 10)
 
     An item's score is the number of users who own it together with an item of
     the user's, added up over the user's items; ties go by item. A pair of an
-    item with itself tells which items the user has already.
+    item with itself tells which items the user has already. Users are dealt
+    out by the number of pairs they will have, as their own items are few beside those.
     """
-    met = owned.repartition("uid").join(together, "item")
+    pairs = owned.join(together.groupBy("item").agg(F.count(F.lit(1)).alias("others")), "item").agg(F.sum("others")).first()[0] or 0
+    met = owned.repartition(pairs // TASK_PAIRS + 1, "uid").join(together, "item")
     scored = met.groupBy("uid", "other").agg(F.sum("users").alias("score"), F.max(F.col("item") == F.col("other")).alias("has"))
     best = Window.partitionBy("uid").orderBy(F.desc("score"), "other")
     ranked = scored.where("NOT has").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
