@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import connected_components, in_block_pairs, lowest_reached, staged
+from clickstack.llm.staging import connected_components, in_block_pairs, lowest_reached, small_batches, staged
 from clickstack.llm.text import shingle_sets
 from clickstack.tables import load
 
@@ -50,7 +50,8 @@ def _shingle_load(texts: DataFrame, words: int) -> np.ndarray:
                 np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total)], ["bucket", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    with small_batches(texts.sparkSession):
+        rows = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     load_of = np.zeros(BUCKETS, np.int64)
     load_of[rows["bucket"]] = rows["n"]
     return load_of

@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickstack.llm import boilerplate, embeddings, jaccard, licenses, passages, search
+from clickstack.llm import boilerplate, embeddings, jaccard, licenses, passages, search, staging
 from clickstack.llm.staging import connected_components
 
 
@@ -189,6 +190,16 @@ def test_boilerplate_agrees_with_counting(spark):
     assert boilerplate.drop_boilerplate(docs.limit(0)).isEmpty()
 
 
+def test_texts_reach_workers_a_few_megabytes_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("text "), 2000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    found = [r["size"] for r in staging.staged(sizes, "sizes").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 10_000_000
+    assert spark.conf.get(name) == before
+
+
 def test_search_equals_scoring_everything(spark, monkeypatch):
     for name, value in {"SHARD_WORDS": 200, "RANGE": 4, "QUERY_WORDS": 30, "SEARCHED_FIRST": 4}.items():
         monkeypatch.setattr(search, name, value)
