@@ -259,6 +259,18 @@ def test_documents_that_cannot_reach_the_best_are_skipped():
     assert np.allclose(got, scores[ids]) and index.visited < 1000
 
 
+def test_only_documents_near_the_best_are_scored_exactly():
+    draw = np.random.default_rng(8)
+    words = [np.sort(draw.choice(400, 60, replace=False)) for _ in range(1000)]
+    weights = [draw.uniform(0.5, 2, 60) for _ in words]
+    index = search.ShardIndex(list(range(1000)), words, weights, np.arange(0, 400, 3))
+    asked, idf = np.arange(0, 400, 2), draw.uniform(1, 5, 200)
+    scores = np.array([(w * np.where(found % 2, 0, idf[found // 2])).sum() for found, w in zip(words, weights, strict=True)])
+    got, ids = index.best(asked, idf, 10)
+    assert ids.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
+    assert np.allclose(got, scores[ids], rtol=1e-13) and index.visited < 20
+
+
 def test_search_of_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
