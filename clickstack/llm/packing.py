@@ -53,12 +53,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, id_column:
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for row, offsets, data in text_blocks(batch.column(1)):
-                data = data.tobytes()
-                texts = [data[a:b].split() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                texts = known.words(offsets, data)
                 known.learn(set().union(*texts))
                 out: list[tuple] = []
                 for key, words in zip(keys[row:], texts, strict=False):
-                    ids = b"".join([known[w] for w in words]) + end
+                    ids = b"".join(map(known.__getitem__, words)) + end
                     out += [(key, k, k * length, min(length, len(ids) // 4 - k * length), ids[4 * k * length : 4 * (k + 1) * length]) for k in range(-(-len(ids) // 4 // length))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
