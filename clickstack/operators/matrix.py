@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from clickstack.functions.text import slug
 from clickstack.operators import counts as cnt
@@ -67,28 +67,59 @@ def snapshot_name(archived: DataFrame) -> str:
     return day
 
 
-def wide_matrix(long: DataFrame, keys: list[str]) -> DataFrame:
+def stored_cells(wide: DataFrame) -> DataFrame:
+    """``uid, at, held``: the nonzero cells of each row of a wide matrix, by their
+    places among its columns after ``uid``, and what they hold."""
+    keys = [c for c in wide.columns if c != "uid"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, WIDE_CELLS // max(1, len(keys)))
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                uid, *columns = batch.slice(first, step).columns
+                full = np.zeros((len(uid), len(keys)), np.int64)
+                for k, column in enumerate(columns):
+                    full[:, k] = column.fill_null(0).to_numpy()
+                row, at = np.nonzero(full)
+                ends = pa.array(np.searchsorted(row, np.arange(len(uid) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (at.astype(np.int32), full[row, at])]
+                yield pa.RecordBatch.from_arrays([uid, *lists], ["uid", "at", "held"])
+
+    rows = wide.select("uid", *[F.col(cnt.quoted(k)).cast("long").alias(f"cell_{i}") for i, k in enumerate(keys)])
+    types = [StructField("at", ArrayType(IntegerType())), StructField("held", ArrayType(LongType()))]
+    return rows.mapInArrow(pack, StructType([wide.schema["uid"], *types]))
+
+
+def wide_matrix(long: DataFrame, keys: list[str], stored: DataFrame | None = None) -> DataFrame:
     """``uid`` then one BIGINT column per key (0 where a user has none).
 
     Users are grouped with their nonzero cells only; full rows exist for a few
     users at a time. So memory follows the cells, not the width of the catalog.
-    Rows with a NULL key keep a user present.
+    Rows with a NULL key keep a user present. The cells of ``stored``, a matrix
+    whose columns are the first of ``keys``, are added.
     """
-    users = long.where(F.col("uid").isNotNull())
+    cell = F.when(F.col("key").isNotNull() & (F.col("n") != 0), F.struct("key", F.col("n").cast("long").alias("n")))
+    users = long.where(F.col("uid").isNotNull()).select("uid", cell.alias("cell"))
+    if stored is not None:
+        users = users.unionByName(stored_cells(stored.where(F.col("uid").isNotNull())), allowMissingColumns=True)
     if not keys:
         return users.select("uid").distinct()
-    cell = F.when(F.col("key").isNotNull() & (F.col("n") != 0), F.struct("key", F.col("n").cast("long").alias("n")))
-    cells = users.groupBy("uid").agg(F.collect_list(cell).alias("cells")).select("uid", "cells.key", "cells.n")
+    places = [] if stored is None else ["at", "held"]
+    cells = users.groupBy("uid").agg(F.collect_list("cell").alias("cells"), *[F.flatten(F.collect_list(c)).alias(c) for c in places])
+    cells = cells.select("uid", "cells.key", "cells.n", *places)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, step = pa.array(keys), max(1, WIDE_CELLS // len(keys))
         for batch in batches:
             for first in range(0, len(batch), step):
-                uid, key, n = batch.slice(first, step).columns
-                row = np.repeat(np.arange(len(uid)), np.diff(key.offsets.to_numpy()))
-                at = pc.fill_null(pc.index_in(key.flatten(), known), -1).to_numpy()
+                uid, key, n, *held = batch.slice(first, step).columns
                 wide = np.zeros((len(keys), len(uid)), np.int64)
-                np.add.at(wide, (at[at >= 0], row[at >= 0]), n.flatten().to_numpy()[at >= 0])
+                found = [(key, pc.fill_null(pc.index_in(key.flatten(), known), -1), n)]
+                if held:
+                    found.append((held[0], held[0].flatten(), held[1]))
+                for lists, at, count in found:
+                    row, at = np.repeat(np.arange(len(uid)), np.diff(lists.offsets.to_numpy())), at.to_numpy()
+                    np.add.at(wide, (at[at >= 0], row[at >= 0]), count.flatten().to_numpy()[at >= 0])
                 yield pa.RecordBatch.from_arrays([uid, *map(pa.array, wide)], ["uid", *keys])
 
     return cells.mapInArrow(spread, StructType([long.schema["uid"], *[StructField(k, LongType()) for k in keys]]))

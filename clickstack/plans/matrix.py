@@ -30,10 +30,9 @@ def nonzero_counts(wide: DataFrame) -> DataFrame:
     keys = [c for c in wide.columns if c != "uid"]
     if not keys:
         return wide.select("uid", F.create_map().cast("map<string,bigint>").alias("counts"))
-    full = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(cnt.quoted(k)).cast("long") for k in keys])
-    )
-    return wide.select("uid", F.map_filter(full, lambda k, v: v != 0).alias("counts"))
+    names = F.array(*[F.lit(k) for k in keys])
+    counts = F.map_from_arrays(F.transform("at", lambda place: names[place]), F.col("held"))
+    return matrix.stored_cells(wide).select("uid", counts.alias("counts"))
 
 
 def build_snapshot(spark: SparkSession, archive_root: str, matrix_root: str) -> str:
@@ -81,7 +80,7 @@ def merged_matrix(base: DataFrame, new_long: DataFrame) -> DataFrame:
     columns = matrix.merged_columns(
         [c for c in base.columns if c != "uid"], cnt.distinct_keys(new_long)
     )
-    return matrix.wide_matrix(matrix.merge_long(base, new_long), columns)
+    return matrix.wide_matrix(new_long, columns, base)
 
 
 def user_items_long(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,13 @@ def test_archive_partition_filter_prunes_folders(spark, workdir, sf001):
     day = read_archive(spark, workdir).where(F.col("p_date") == "20260510")
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(p_date" in text
+
+
+def test_matrix_updates_read_one_row_per_stored_user(spark):
+    # Made-up matrices: a repeated user, a missing cell, one without cells, and a row of nobody.
+    base = spark.createDataFrame([("u", 1, 2), ("u", 3, None), ("v", 0, 0), (None, 5, 5)], "uid string, buy_b int, `view_a.b` long")
+    new = spark.createDataFrame([("u", "view_a.b", 4), ("w", "buy_a", 1)], "uid string, key string, n long")
+    merged = matrix.merged_matrix(base, new)
+    assert merged.columns == ["uid", "buy_b", "view_a.b", "buy_a"]
+    assert sorted(map(tuple, merged.collect())) == [("u", 4, 6, 0), ("v", 0, 0, 0), ("w", 0, 0, 1)]
+    assert "Expand" not in merged._jdf.queryExecution().toString()
