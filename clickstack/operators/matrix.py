@@ -76,16 +76,16 @@ def stored_cells(wide: DataFrame) -> DataFrame:
         step = max(1, WIDE_CELLS // max(1, len(keys)))
         for batch in batches:
             for first in range(0, len(batch), step):
-                uid, *columns = batch.slice(first, step).columns
-                full = np.zeros((len(uid), len(keys)), np.int64)
-                for k, column in enumerate(columns):
-                    full[:, k] = column.fill_null(0).to_numpy()
+                uid, cells = batch.slice(first, step).columns
+                full = cells.flatten().fill_null(0).to_numpy().reshape(len(uid), len(keys))
                 row, at = np.nonzero(full)
                 ends = pa.array(np.searchsorted(row, np.arange(len(uid) + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (at.astype(np.int32), full[row, at])]
                 yield pa.RecordBatch.from_arrays([uid, *lists], ["uid", "at", "held"])
 
-    rows = wide.select("uid", *[F.col(cnt.quoted(k)).cast("long").alias(f"cell_{i}") for i, k in enumerate(keys)])
+    # One expression for all columns; building one for each takes longer than a small update.
+    cells = F.expr(f"CAST(array({', '.join(f'CAST({cnt.quoted(k)} AS bigint)' for k in keys)}) AS array<bigint>)")
+    rows = wide.select("uid", cells.alias("cells"))
     types = [StructField("at", ArrayType(IntegerType())), StructField("held", ArrayType(LongType()))]
     return rows.mapInArrow(pack, StructType([wide.schema["uid"], *types]))
 
