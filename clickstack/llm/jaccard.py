@@ -9,9 +9,10 @@ the m that makes its estimated work least.
 
 Equal shingle sets are one class from the start. Classes that share many
 shingles with the same earlier ones form families, which are compared in blocks
-within tasks; only pairs of classes from different families become rows. So a
-large group of near copies gives a few links for each of its members, and not
-one row for each of its pairs.
+within tasks. A class that shares enough shingles with any larger family is
+compared there too, so what becomes a row is a class and a family, and not each
+pair of classes. Shingles of very many families are only looked at for classes
+that have too few others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BUCKETS = 1 << 16
 MOST_MATCHES = 8
 #: Work of verifying one pair, in entries of a shingle's document list.
 VERIFY_COST = 30.0
+#: A class does without the shingles that more families have, if it asks for more matches than it has such shingles.
+FREQUENT = 64
 #: Documents of a family in a block.
 BLOCK_DOCUMENTS = 512
 #: Shingles counted at a time when a block is compared.
@@ -171,6 +174,31 @@ def _links_within(members: DataFrame, texts: DataFrame, words: int, percent: int
     return pairs.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _shared_by_families(placed: DataFrame) -> DataFrame:
+    """Those shingles of classes that several families have, with the matches ``m`` to ask for among them.
+
+    A class that asks for m matches and has fewer than m ``frequent`` shingles
+    still has a match among the others with all that is similar, so it is only
+    ``needy``, and looked up by frequent shingles, if it has m of them or more.
+    """
+    families = placed.select("shingle", "family").distinct().groupBy("shingle").agg(F.count("*").alias("families")).where("families > 1")
+    placed = staged(placed.join(families.select("shingle", (F.col("families") > FREQUENT).alias("frequent")), "shingle"), "placed")
+    held = placed.where("frequent").groupBy("id").agg(F.count("*").alias("held"))
+    placed = placed.join(held, "id", "left").withColumn("held", F.coalesce("held", F.lit(0))).withColumn("needy", F.col("m") <= F.col("held"))
+    return placed.withColumn("m", F.when(F.col("needy"), F.col("m")).otherwise(F.col("m") - F.col("held"))).drop("held")
+
+
+def _visits(placed: DataFrame, percent: int) -> DataFrame:
+    """A row for each shingle that a class, ``id``, has in common with a larger ``family`` of fitting sizes."""
+    families = placed.groupBy("shingle", "family", "members").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.min("m").alias("m"), F.max("needy").alias("needy")
+    )
+    fits = f"100 * y.high >= {percent} * x.n AND 100 * x.n >= {percent} * y.low"
+    larger = "(x.members < y.members OR x.members = y.members AND x.family < y.family)"
+    met = placed.alias("x").join(families.alias("y"), "shingle").where(f"{larger} AND {fits} AND (NOT x.frequent OR x.needy OR y.needy)")
+    return met.selectExpr("x.id", "y.family", "y.members", "least(x.m, y.m) AS m")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -203,21 +231,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     families = staged(connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component_id").alias("family")), "families")
 
-    # What is left to compare: classes of different families that share enough shingles.
-    placed = postings.drop("first").join(families, "id", "left").withColumn("family", F.coalesce("family", "id"))
-    mixed = placed.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("shingle")
-    placed = staged(placed.join(mixed, "shingle", "left_semi"), "placed")
-    apart = (
-        placed.alias("x").join(placed.alias("y"), "shingle").where(f"x.family < y.family AND {fits}")
-        .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg((F.count("*") >= F.min(F.least("x.m", "y.m"))).alias("enough"))
-        .where("enough").select("a", "b")
-    )
-    apart = staged(apart, "apart")
+    sizes = families.groupBy("family").agg(F.count("*").alias("members"))
+    placed = postings.drop("first").join(families.join(sizes, "family"), "id", "left")
+    met = staged(_visits(_shared_by_families(placed.withColumns({"family": F.coalesce("family", "id"), "members": F.coalesce("members", F.lit(1))})), percent)
+                 .groupBy("id", "family", "members").agg((F.count("*") >= F.min("m")).alias("enough")).where("enough").drop("enough"), "met")
+    apart = met.where("members = 1").select(F.col("id").alias("a"), F.col("family").alias("b"))
+    compared_in = families.unionByName(met.where("members > 1").select("id", "family"))
 
     # Whole texts are dealt out once, to keep those that some comparison needs.
-    needed = families.select("id").unionByName(apart.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
+    needed = compared_in.select("id").unionByName(apart.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
     compared = staged(texts.join(needed, "id", "left_semi"), "compared")
-    links = _links_within(families, compared, words, percent).unionByName(_similar(apart, compared, words, percent)).unionByName(copies)
+    links = _links_within(compared_in, compared, words, percent).unionByName(_similar(apart, compared, words, percent)).unionByName(copies)
     found = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component_id")
     return rows.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")

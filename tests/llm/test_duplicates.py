@@ -51,6 +51,32 @@ def test_near_duplicate_groups(spark, words, percent):
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1, 4, 64])
+def test_near_duplicates_of_common_phrases(spark, monkeypatch, frequent):
+    monkeypatch.setattr(jaccard, "FREQUENT", frequent)
+    monkeypatch.setattr(jaccard, "BUCKETS", 16)
+    draw = random.Random(frequent)
+    phrases = [sentence(draw, 12) for _ in range(6)]
+    texts = {}
+    for _ in range(20):
+        base = sum(draw.sample(phrases, draw.randint(1, 4)), []) + sentence(draw, draw.choice([0, 3, 12]))
+        for _ in range(3):
+            texts[len(texts)] = " ".join(edited(draw, base, draw.choice([0, 0.02, 0.05])))
+    sets = {k: {tuple(w[i : i + 3]) for i in range(len(w) - 2)} for k, w in ((k, t.split()) for k, t in texts.items())}
+    want = reach(list(texts), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    rows = jaccard.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), words=3, percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == want
+
+
+def test_shared_shingles_make_no_row_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT", 20)
+    copies = [(k, 100, 2, 7, 0, 300) for k in range(300)] + [(1000 + k, 100, 2, 7, 1000 + k, 1) for k in range(10)]
+    strangers = [(2000 + k, 100, 2, 8, 2000 + k, 1) for k in range(300)]
+    placed = spark.createDataFrame(copies + strangers, "id long, n long, m int, shingle long, family long, members long")
+    met = jaccard._visits(jaccard._shared_by_families(placed), 80).groupBy("family").count().collect()
+    assert sum(r["count"] for r in met) == 10 + 45 and {r["family"]: r["count"] for r in met}[0] == 10
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 130)] + [(7, 7), (5, 4)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
