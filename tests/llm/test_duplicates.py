@@ -2,6 +2,7 @@
 
 import math
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -297,6 +298,25 @@ def test_only_documents_near_the_best_are_scored_exactly():
     assert np.allclose(got, scores[ids], rtol=1e-13) and index.visited < 20
 
 
+def test_rows_of_a_shard_are_let_go_once_it_is_indexed(monkeypatch):
+    monkeypatch.setattr(search, "RANGE", 100)
+    held = []
+
+    class Noted(search.ShardIndex):
+        def __init__(self, ids, words, weights, common):
+            held.append(weakref.ref(weights[0]))
+            super().__init__(ids, words, weights, common)
+
+    monkeypatch.setattr(search, "ShardIndex", Noted)
+    word, n = pa.array([[k, 1000 + k] for k in range(500)], pa.list_(pa.int64())), pa.array([[1, 2]] * 500, pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array([3] * 500), word, n], ["id", "length", "word", "n"])
+    found = 0
+    for index in search.shard_indexes(iter([batch]), 3.0, np.zeros(0, np.int64)):
+        found += len(index.ids)
+        assert held[-1]() is None
+    assert found == 500 and len(held) == 5
+
+
 def test_search_of_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
